@@ -653,9 +653,8 @@ def predict_int8(spark: SparkSession, base: str, model_id: str = CLASSIFIER) ->
     ranges = [(r["tensor"], r["scale"], r["zero_point"])
               for r in _calibration(spark, base, model_id).collect()]
     x = _model_input(spark, base, model_id, fit_missing=False)
-    q = quantization.int8_logits(x, net, ranges)
-    f = networks.score_network(x, net, ["score"], logits=True).withColumnRenamed("score", "logit_float")
-    return q.join(f.drop("features"), "entry_id").select("entry_id", "logit_int8", "logit_float")
+    return quantization.int8_logits(x, net, ranges, with_float=True).select(
+        "entry_id", "logit_int8", "logit_float")
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
@@ -700,8 +699,7 @@ def predict_gbt(spark: SparkSession, base: str) -> DataFrame:
 def train_autoencoder(spark: SparkSession, base: str, epochs: int = 4) -> DataFrame:
     """Fit an autoencoder to unlabelled night rows; the result is the epoch history."""
     from skyglow.operators import training
-    return training.train_job(spark, prepared(spark, base).rows, "autoencoder", epochs=epochs,
-                              night_rows=feature_table(spark, base))
+    return training.train_job(spark, prepared(spark, base).rows, "autoencoder", epochs=epochs)
 
 
 def train_classifier(spark: SparkSession, base: str, epochs: int = 4) -> DataFrame:

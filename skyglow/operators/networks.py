@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from skyglow.session import ship_package
 
 # Slope of the negative part of leaky_relu in the stored models.
 LEAKY_SLOPE = 0.2
@@ -145,8 +146,8 @@ def model_scaler(scalers: DataFrame, model_id: str) -> dict[str, tuple[float, fl
 def _matrix(col: pa.ChunkedArray | pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """An Arrow list column as an (n, width) float64 matrix and a valid-row mask.
 
-    A row is valid when its list is present, has ``width`` elements and none
-    of them is null or NaN.
+    A row is valid when its list is present, has ``width`` elements and all
+    of them are finite (null, NaN and infinity make a row unscorable).
     """
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
@@ -164,7 +165,7 @@ def _matrix(col: pa.ChunkedArray | pa.Array, width: int) -> tuple[np.ndarray, np
     if len(idx):
         gather = starts[idx][:, None] + np.arange(width)[None, :]
         x[idx] = values[gather]
-    valid = ok & ~np.isnan(x).any(axis=1)
+    valid = ok & np.isfinite(x).all(axis=1)
     return x, valid
 
 
@@ -236,6 +237,7 @@ def score_network(df: DataFrame, net: Network, outputs: Sequence[str],
             yield pa.RecordBatch.from_arrays([cols[f.name] for f in schema.fields],
                                              names=[f.name for f in schema.fields])
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(score_batches, schema)
 
 

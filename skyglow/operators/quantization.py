@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyglow.operators.networks import Network, _double_column, _matrix, activate
+from skyglow.operators.networks import Network, _double_column, _matrix, activate, run_layers
+from skyglow.session import ship_package
 
 INT8_MIN, INT8_MAX = -128, 127
 
@@ -70,6 +71,7 @@ def calibrate_ranges(df: DataFrame, net: Network, features_col: str = "features"
                  pa.array([float(t.min()) for t in taps]), pa.array([float(t.max()) for t in taps])],
                 names=["tensor", "lo", "hi"])
 
+    ship_package(df.sparkSession)
     raw = df.select(features_col).mapInArrow(ranges, schema)
     merged = raw.groupBy("tensor").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     lo = F.least(F.col("lo"), F.lit(0.0))
@@ -116,7 +118,7 @@ def int8_forward(x: np.ndarray, qlayers: list, input_range: tuple[float, int],
 
 def int8_logits(df: DataFrame, net: Network, ranges: Sequence[tuple[int, float, int]],
                 features_col: str = "features", rounding: str = "nearest",
-                keep: Sequence[str] | None = None) -> DataFrame:
+                keep: Sequence[str] | None = None, with_float: bool = False) -> DataFrame:
     """Score with 8-bit weights and activations; the output is a dequantized logit.
 
     ``ranges`` is (tensor, scale, zero_point) for the input (-1) and every
@@ -128,7 +130,9 @@ def int8_logits(df: DataFrame, net: Network, ranges: Sequence[tuple[int, float,
     params = {t: (s, z) for t, s, z in ranges}
     qlayers = quantized_layers(net, params)
     width = net.input_width
-    schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("logit_int8", T.DoubleType())])
+    extra = [T.StructField("logit_float", T.DoubleType())] if with_float else []
+    schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("logit_int8", T.DoubleType())] + extra)
+    layers = net.layers("encoder", "head")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,6 +140,9 @@ def int8_logits(df: DataFrame, net: Network, ranges: Sequence[tuple[int, float,
             x = np.where(valid[:, None], x, 0.0)
             logit = int8_forward(x, qlayers, params[-1], rounding)
             cols = [batch.column(c) for c in keep] + [_double_column(logit, valid)]
+            if with_float:
+                cols.append(_double_column(run_layers(x, layers, skip_last_activation=True)[:, 0], valid))
             yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in schema.fields])
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(score, schema)

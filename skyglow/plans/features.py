@@ -88,7 +88,7 @@ def prepare_datasets(features: DataFrame, feature_cols: Sequence[str] = DEFAULT_
     scaler = fit_scaler(split.filter(F.col("split") == "train"), feature_cols)
     stats = scaler_to_dict(scaler)
     rows = split.select("entry_id", "split", zscore_array(stats, feature_cols).alias("features"),
-                        "label", "created_at")
+                        "label", "created_at", "day_night")
     counts = {"labelled_before_night_filter": features.filter(F.col("label").isNotNull()).count(),
               "labelled_night": labelled.count()}
     return PreparedData(rows, scaler, counts, split)

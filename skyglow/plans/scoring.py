@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from skyglow.operators import evaluation, networks, quantization
 from skyglow.operators.scaling import zscore_array
 from skyglow.schema import DEFAULT_FEATURES
+from skyglow.session import ship_package
 from skyglow.sources import experiments as experiment_source
 
 # Upper bound on the weights of all models scored in one pass.
@@ -104,6 +105,7 @@ def calibrate_many(rows: DataFrame, nets: Sequence[networks.Network], stats: dic
                                               pa.array(los, pa.float64()), pa.array(his, pa.float64())],
                                              names=["model_id", "tensor", "lo", "hi"])
 
+    ship_package(rows.sparkSession)
     merged = (rows.select("features").mapInArrow(ranges, schema)
               .groupBy("model_id", "tensor").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
     lo = F.least(F.col("lo"), F.lit(0.0))
@@ -160,6 +162,7 @@ def score_many(rows: DataFrame, nets: Sequence[networks.Network], stats: dict,
                                                       networks._double_column(v, valid)]
                     yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in schema.fields])
 
+    ship_package(rows.sparkSession)
     return rows.select(*keep, "features").mapInArrow(score, schema)
 
 

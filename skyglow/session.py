@@ -52,3 +52,31 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+_shipped: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Python UDFs and Arrow functions refer to the package's code by module, so
+    the workers need it too; a zip of the package is added to the context.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = new_work_dir(spark, "pyfiles").removeprefix("file:")
+    archive = os.path.join(folder, "skyglow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(key)
