@@ -87,3 +87,22 @@ def assemble_features(df: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,
     """Row id, the feature array and the target (null: the features themselves)."""
     target = F.col(target_col).cast("int") if target_col else F.lit(None).cast("int")
     return df.select(id_col, feature_array(features).alias("features"), target.alias("target"))
+
+
+def _attach_sql() -> str:
+    from skyglow.sources.feed import READINGS_CTE
+    return (READINGS_CTE + " SELECT r.entry_id, r.station_id, r.created_at, l.label, l.labelled_by "
+            "FROM readings r LEFT JOIN sensor_labels l ON l.station_id = r.station_id "
+            "AND l.created_at = r.created_at")
+
+
+def _validate_sql() -> str:
+    from skyglow.sources.feed import TYPED_FEED_SQL
+    return "SELECT entry_id, created_at, temperature_c, aurora_points FROM (" + TYPED_FEED_SQL + ")"
+
+
+# Reference SQL (DuckDB): each distinct reading with every label row at its station and instant.
+ATTACH_LABELS_SQL = _attach_sql()
+
+# Reference SQL: the typed feed without the onboard estimate.
+VALIDATE_AND_DROP_SQL = _validate_sql()

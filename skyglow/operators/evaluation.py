@@ -296,3 +296,134 @@ def approx_auc(df: DataFrame, keys: Sequence[str] = ("experiment_id",), bins: in
                       F.try_divide(sure + open_ / 2, pairs.cast("double")).alias("auc_estimate"),
                       F.try_divide(sure, pairs.cast("double")).alias("auc_low"),
                       F.try_divide(sure + open_, pairs.cast("double")).alias("auc_high"))
+
+
+# --- reference SQL (DuckDB, tables as views) -----------------------------------------
+
+_SCORED_SQL = ("s AS (SELECT * FROM scored_rows WHERE score IS NOT NULL AND NOT isnan(score) "
+               "AND label IS NOT NULL)")
+
+
+def _roc_sql(name: str, source: str, keys: str) -> str:
+    """CTEs ``{name}_c`` (counts per score), ``{name}_r`` (running totals) and
+    ``{name}`` (kept ROC points with the +inf first point) over ``source``."""
+    part = f"PARTITION BY {keys}"
+    return (
+        f"{name}_c AS (SELECT {keys}, score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, "
+        f"count(*) FILTER (WHERE label <> 1) AS neg FROM {source} GROUP BY {keys}, score), "
+        f"{name}_r AS (SELECT *, sum(pos) OVER (w ROWS UNBOUNDED PRECEDING) AS tp, "
+        f"sum(neg) OVER (w ROWS UNBOUNDED PRECEDING) AS fp, row_number() OVER w - 1 AS rk, "
+        f"lead(pos) OVER w AS npos, lead(neg) OVER w AS nneg, count(*) OVER ({part}) AS k, "
+        f"sum(pos) OVER ({part}) AS p_all, sum(neg) OVER ({part}) AS n_all FROM {name}_c "
+        f"WINDOW w AS ({part} ORDER BY threshold DESC)), "
+        f"{name}_k AS (SELECT * FROM {name}_r WHERE NOT (rk > 0 AND rk < k - 1 AND pos = npos "
+        f"AND neg = nneg)), "
+        f"{name} AS (SELECT {keys}, CAST(row_number() OVER ({part} ORDER BY threshold DESC) AS INTEGER) "
+        f"AS point, threshold, fp, tp, p_all, n_all FROM {name}_k UNION ALL SELECT DISTINCT {keys}, 0, "
+        f"CAST('inf' AS DOUBLE), 0, 0, p_all, n_all FROM {name}_r), "
+        f"{name}_p AS (SELECT {keys}, point, threshold, CAST(fp AS BIGINT) AS fp, CAST(tp AS BIGINT) AS tp, "
+        f"CASE WHEN n_all > 0 THEN fp / n_all END AS fpr, CASE WHEN p_all > 0 THEN tp / p_all END AS tpr "
+        f"FROM {name}), "
+        f"{name}_auc AS (SELECT {keys}, sum(neg * (2 * (tp - pos) + pos)) / nullif(2.0 * sum(pos) "
+        f"* sum(neg), 0) AS auc, CAST(sum(pos) AS BIGINT) AS p, CAST(sum(neg) AS BIGINT) AS n "
+        f"FROM {name}_r GROUP BY {keys})")
+
+
+_KEYS = "experiment_id, split"
+_ROC_ALL = "WITH " + _SCORED_SQL + ", " + _roc_sql("roc", "s", _KEYS)
+
+# Reference SQL: exact ROC points per experiment and split.
+ROC_CURVE_SQL = _ROC_ALL + " SELECT experiment_id, split, point, threshold, fp, tp, fpr, tpr FROM roc_p"
+
+# Reference SQL: exact ROC AUC per experiment and split.
+ROC_AUC_SQL = _ROC_ALL + " SELECT experiment_id, split, auc, p, n FROM roc_auc"
+
+# Reference SQL: the cut at the 1e-4 FPR budget per experiment and split with both classes.
+CUT_AT_FPR_SQL = (
+    _ROC_ALL + ", chosen AS (SELECT experiment_id, split, min(threshold) AS cut FROM roc_p "
+    "WHERE fpr <= 1e-4 GROUP BY ALL) SELECT a.experiment_id, a.split, 1e-4 AS \"limit\", c.cut, "
+    "p.tpr, p.fpr, a.auc FROM roc_auc a JOIN chosen c USING (experiment_id, split) "
+    "JOIN roc_p p ON p.experiment_id = c.experiment_id AND p.split = c.split AND p.threshold = c.cut "
+    "WHERE a.p > 0 AND a.n > 0")
+
+# Reference SQL: cut chosen on the same rows; metrics at that cut (infinite cut read as 1.0).
+EVALUATE_IN_SAMPLE_SQL = (
+    _ROC_ALL + ", chosen AS (SELECT experiment_id, split, min(threshold) AS thr FROM roc_p "
+    "WHERE fpr <= 1e-4 GROUP BY ALL), "
+    "cut AS (SELECT g.experiment_id, g.split, CASE WHEN p.point = 0 THEN 1.0 ELSE p.threshold END AS cut, "
+    "p.tpr, p.fpr FROM (SELECT DISTINCT experiment_id, split FROM s) g LEFT JOIN chosen c "
+    "USING (experiment_id, split) LEFT JOIN roc_p p ON p.experiment_id = g.experiment_id "
+    "AND p.split = g.split AND p.threshold = c.thr), "
+    "counts AS (SELECT s.experiment_id, s.split, "
+    "count(*) FILTER (WHERE label <> 1 AND NOT coalesce(score >= cut, false)) AS tn, "
+    "count(*) FILTER (WHERE label <> 1 AND coalesce(score >= cut, false)) AS fp, "
+    "count(*) FILTER (WHERE label = 1 AND NOT coalesce(score >= cut, false)) AS fn, "
+    "count(*) FILTER (WHERE label = 1 AND coalesce(score >= cut, false)) AS tp "
+    "FROM s JOIN cut USING (experiment_id, split) GROUP BY ALL), "
+    "m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, "
+    "coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall FROM counts) "
+    "SELECT m.experiment_id, m.split, a.auc AS roc_auc, c.cut, c.tpr, c.fpr AS real_fpr, "
+    "m.tn, m.fp, m.fn, m.tp, m.precision, m.recall, "
+    "coalesce(2 * m.precision * m.recall / nullif(m.precision + m.recall, 0), 0.0) AS f1 "
+    "FROM m JOIN cut c USING (experiment_id, split) JOIN roc_auc a USING (experiment_id, split)")
+
+_HOLDOUT_CTE = (
+    "WITH " + _SCORED_SQL + ", v AS (SELECT * FROM s WHERE split = 'val'), "
+    "t AS (SELECT * FROM s WHERE split = 'test'), "
+    + _roc_sql("vroc", "v", "experiment_id") + ", " + _roc_sql("troc", "t", "experiment_id") + ", "
+    "cuts AS (SELECT g.experiment_id, c.cut FROM (SELECT DISTINCT experiment_id FROM s) g LEFT JOIN "
+    "(SELECT experiment_id, min(threshold) AS cut FROM vroc_p WHERE fpr <= 1e-4 GROUP BY 1) c "
+    "USING (experiment_id)), "
+    "near AS (SELECT * FROM (SELECT c.experiment_id, c.cut, p.threshold AS nearest_threshold, p.tpr, "
+    "row_number() OVER (PARTITION BY c.experiment_id ORDER BY abs(p.threshold - c.cut), "
+    "p.threshold DESC) AS o FROM cuts c JOIN troc_p p ON p.experiment_id = c.experiment_id "
+    "AND p.threshold <> CAST('inf' AS DOUBLE)) WHERE o = 1), "
+    "nearest AS (SELECT c.experiment_id, c.cut, CASE WHEN c.cut = CAST('inf' AS DOUBLE) THEN NULL "
+    "ELSE n.nearest_threshold END AS nearest_threshold, CASE WHEN c.cut = CAST('inf' AS DOUBLE) "
+    "AND n.tpr IS NOT NULL THEN 0.0 WHEN c.cut = CAST('inf' AS DOUBLE) THEN NULL ELSE n.tpr END AS tpr "
+    "FROM cuts c LEFT JOIN near n USING (experiment_id))")
+
+# Reference SQL: per experiment, test TPR at the threshold nearest the validation cut.
+TPR_AT_NEAREST_CUT_SQL = _HOLDOUT_CTE + " SELECT experiment_id, cut, nearest_threshold, tpr FROM nearest"
+
+# Reference SQL: cut on validation at the 1e-4 budget, metrics on test.
+EVALUATE_HOLDOUT_SQL = (
+    _HOLDOUT_CTE + ", counts AS (SELECT t.experiment_id, "
+    "count(*) FILTER (WHERE label <> 1 AND NOT coalesce(score >= cut, false)) AS tn, "
+    "count(*) FILTER (WHERE label <> 1 AND coalesce(score >= cut, false)) AS fp, "
+    "count(*) FILTER (WHERE label = 1 AND NOT coalesce(score >= cut, false)) AS fn, "
+    "count(*) FILTER (WHERE label = 1 AND coalesce(score >= cut, false)) AS tp "
+    "FROM t JOIN cuts USING (experiment_id) GROUP BY 1), "
+    "m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, "
+    "coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall FROM counts) "
+    "SELECT c.experiment_id, c.cut, a.auc AS roc_auc, n.tpr AS tpr_at_fpr, "
+    "m.tn / nullif(m.tn + m.fp, 0) AS tn_rate, m.fp / nullif(m.tn + m.fp, 0) AS fp_rate, "
+    "m.fn / nullif(m.fn + m.tp, 0) AS fn_rate, m.tp / nullif(m.fn + m.tp, 0) AS tp_rate, "
+    "m.precision, m.recall, coalesce(2 * m.precision * m.recall / nullif(m.precision + m.recall, 0), 0.0) "
+    "AS f1 FROM cuts c LEFT JOIN troc_auc a USING (experiment_id) LEFT JOIN nearest n "
+    "USING (experiment_id) LEFT JOIN m USING (experiment_id)")
+
+_CELLS_CTE = (
+    "WITH " + _SCORED_SQL + ", counts AS (SELECT experiment_id, split, "
+    "count(*) FILTER (WHERE label <> 1 AND score < 0.5) AS tn, "
+    "count(*) FILTER (WHERE label <> 1 AND score >= 0.5) AS fp, "
+    "count(*) FILTER (WHERE label = 1 AND score < 0.5) AS fn, "
+    "count(*) FILTER (WHERE label = 1 AND score >= 0.5) AS tp FROM s GROUP BY ALL)")
+
+# Reference SQL: the four confusion cells at cut 0.5 with per-truth rates.
+CONFUSION_MATRIX_SQL = (
+    _CELLS_CTE + " SELECT experiment_id, split, truth, predicted, n, n / nullif(tot, 0) AS rate FROM ("
+    "SELECT experiment_id, split, 0 AS truth, 0 AS predicted, tn AS n, tn + fp AS tot FROM counts "
+    "UNION ALL SELECT experiment_id, split, 0, 1, fp, tn + fp FROM counts "
+    "UNION ALL SELECT experiment_id, split, 1, 0, fn, fn + tp FROM counts "
+    "UNION ALL SELECT experiment_id, split, 1, 1, tp, fn + tp FROM counts)")
+
+# Reference SQL: precision, recall and F1 at cut 0.5.
+PRECISION_RECALL_F1_SQL = (
+    _CELLS_CTE + ", m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, "
+    "coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall FROM counts) SELECT experiment_id, split, "
+    "precision, recall, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1 FROM m")
+
+# Reference SQL: predicted class at the inclusive cut 0.5.
+APPLY_CUT_SQL = ("SELECT experiment_id, entry_id, score, CAST(CASE WHEN score IS NULL THEN NULL "
+                 "WHEN score >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS predicted FROM scored_rows")

@@ -120,3 +120,48 @@ def day_night_flag(readings: DataFrame, stations: DataFrame, limit_deg: float =
     return (j.withColumn("elevation_deg", elev)
             .select("entry_id", "station_id", "created_at", "elevation_deg",
                     (F.col("elevation_deg") < limit_deg).cast("int").alias("night")))
+
+
+# --- reference SQL (DuckDB, tables as views) -----------------------------------------
+
+_VERDICT_SQL = ("lower(trim(regexp_replace(replace(verdict, '_', ' '), '\\s+', ' ', 'g'))) = 'aurora'")
+_INTERVALS_SQL = ("iv AS (SELECT station_id, starts_at, ends_at, " + _VERDICT_SQL + " AS is_aurora "
+                  "FROM event_intervals WHERE ends_at IS NOT NULL)")
+
+
+def _readings() -> str:
+    from skyglow.sources.feed import READINGS_CTE
+    return READINGS_CTE
+
+
+# Reference SQL: readings covered by closed intervals with their labels.
+LABEL_INTERVALS_SQL = (
+    _readings() + ", " + _INTERVALS_SQL + " SELECT r.entry_id, r.station_id, r.created_at, "
+    "CAST(max(CASE WHEN iv.is_aurora AND coalesce(r.filter_557nm >= 3, false) THEN 1 ELSE 0 END) "
+    "AS INTEGER) AS label FROM readings r JOIN iv ON iv.station_id = r.station_id "
+    "AND r.created_at BETWEEN iv.starts_at AND iv.ends_at GROUP BY r.entry_id, r.station_id, r.created_at")
+
+_CANDIDATES_CTE = (
+    _readings() + ", " + _INTERVALS_SQL + ", "
+    "pos AS (SELECT station_id, created_at, CASE WHEN aurora_points < 0 THEN 0.0 ELSE aurora_points END "
+    "AS pts, (row_number() OVER (PARTITION BY station_id ORDER BY created_at, entry_id) - 1) // 30 "
+    "AS window_no FROM readings), "
+    "win AS (SELECT station_id, CAST(window_no AS BIGINT) AS window_no, min(created_at) AS first_at, "
+    "max(created_at) AS last_at, CAST(count(*) AS INTEGER) AS n_readings, max(pts) AS max_points "
+    "FROM pos GROUP BY station_id, window_no), "
+    "cand AS (SELECT w.* FROM win w WHERE w.max_points >= 3 AND NOT EXISTS (SELECT 1 FROM iv "
+    "WHERE iv.is_aurora AND iv.station_id = w.station_id AND iv.starts_at <= w.last_at "
+    "AND iv.ends_at >= w.first_at))")
+
+# Reference SQL: review windows of 30 readings reaching 3 outside aurora intervals.
+ALERT_CANDIDATES_SQL = _CANDIDATES_CTE + " SELECT * FROM cand"
+
+# Reference SQL: candidates confirmed by the magnetometer (threshold 5).
+CONFIRM_CANDIDATES_SQL = (
+    _CANDIDATES_CTE + ", mag AS (SELECT DISTINCT * FROM magnetometer WHERE activity IS NOT NULL), "
+    "act AS (SELECT c.station_id, c.window_no, max(m.activity) AS max_activity FROM cand c JOIN mag m "
+    "ON m.station_id = c.station_id AND m.observed_at BETWEEN c.first_at AND c.last_at "
+    "GROUP BY c.station_id, c.window_no) "
+    "SELECT c.station_id, c.window_no, a.max_activity, CAST(CASE WHEN a.max_activity >= 5 THEN 1 "
+    "WHEN a.max_activity IS NOT NULL THEN 0 END AS INTEGER) AS confirmed FROM cand c LEFT JOIN act a "
+    "USING (station_id, window_no)")

@@ -295,3 +295,12 @@ def layer_cost_counts(layers: DataFrame) -> DataFrame:
 
 def read_layers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB): multiplications, additions, MACs and parameters per model.
+MODEL_COST_COUNTS_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (model_id, block, layer) model_id, len(kernel) AS i, len(bias) AS o "
+    "FROM model_layers) SELECT model_id, CAST(count(*) AS INTEGER) AS n_layers, "
+    "CAST(sum(i * o) AS BIGINT) AS multiplications, CAST(sum((i - 1) * o) AS BIGINT) AS additions, "
+    "CAST(sum(i * o + (i - 1) * o) AS BIGINT) AS macs, CAST(sum(i * o + o) AS BIGINT) AS parameters "
+    "FROM d GROUP BY model_id")

@@ -139,3 +139,13 @@ def shuffle_batches(df: DataFrame, epochs: int, batch_size: int = 32, seed: int
     rest = rest.select("*", epoch)
     both = tr.unionByName(rest)
     return both.withColumn("batch", F.floor(F.col("position") / batch_size).cast("long"))
+
+
+def _sort_sql() -> str:
+    from skyglow.sources.feed import READINGS_CTE
+    return (READINGS_CTE + " SELECT entry_id, created_at, row_number() OVER "
+            "(ORDER BY created_at, entry_id) - 1 AS position FROM readings")
+
+
+# Reference SQL (DuckDB): readings numbered from 0 by (time, id).
+SORT_BY_TIME_SQL = _sort_sql()

@@ -134,3 +134,36 @@ def gap_stats(df: DataFrame, keys: Sequence[str] = ("station_id",),
     if approx_accuracy:
         return stats
     return stats.join(exact_median(gaps, keys, "delta_s", "median_s"), keys)
+
+
+def _sql():
+    from skyglow.sources.feed import READINGS_CTE
+    return READINGS_CTE
+
+
+_MEAN_SQL = ("(coalesce(sum({v}) OVER earlier, 0) + sum({v}) OVER same_instant) "
+             "/ nullif(count({v}) OVER earlier + count({v}) OVER same_instant, 0)")
+
+# Reference SQL (DuckDB): per-station 20-minute trailing means over distinct readings.
+ROLLING_MEAN_SQL = (
+    _sql() + ", v AS (SELECT *, CASE WHEN isfinite(temperature_c) THEN temperature_c END AS _vt, "
+    "CASE WHEN isfinite(humidity_pct) THEN humidity_pct END AS _vh FROM readings) "
+    "SELECT entry_id, station_id, created_at, " + _MEAN_SQL.format(v="_vt") + " AS rolling_mean_temperature_c, "
+    + _MEAN_SQL.format(v="_vh") + " AS rolling_mean_humidity_pct FROM v "
+    "WINDOW earlier AS (PARTITION BY station_id ORDER BY created_at RANGE BETWEEN "
+    "INTERVAL 1199999999 MICROSECONDS PRECEDING AND INTERVAL 1 MICROSECONDS PRECEDING), "
+    "same_instant AS (PARTITION BY station_id, created_at ORDER BY entry_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+
+_DELTAS_CTE = (_sql() + ", deltas AS (SELECT entry_id, station_id, created_at, "
+               "(epoch_us(created_at) - lag(epoch_us(created_at)) OVER (PARTITION BY station_id "
+               "ORDER BY created_at, entry_id)) / 1000000.0 AS delta_s FROM readings)")
+
+# Reference SQL: seconds since the previous reading of the station.
+TIME_DELTAS_SQL = _DELTAS_CTE + " SELECT * FROM deltas"
+
+# Reference SQL: per-station gap statistics with the exact median.
+GAP_STATS_SQL = (_DELTAS_CTE + " SELECT station_id, count(delta_s) AS n_gaps, min(delta_s) AS min_s, "
+                 "max(delta_s) AS max_s, avg(delta_s) AS mean_s, stddev_samp(delta_s) AS std_s, "
+                 "quantile_cont(delta_s, 0.5) AS median_s FROM deltas WHERE delta_s IS NOT NULL "
+                 "GROUP BY station_id")

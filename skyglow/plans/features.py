@@ -128,3 +128,64 @@ def rebuild_days(spark: SparkSession, feed_path: str, labels_path: str, table_pa
             .drop("date"))
     write_days(keep, table_path)
     return days
+
+
+def _feature_table_sql() -> str:
+    from skyglow.sources.feed import READINGS_CTE
+    mean = ("(coalesce(sum({v}) OVER earlier, 0) + sum({v}) OVER same_instant) "
+            "/ nullif(count({v}) OVER earlier + count({v}) OVER same_instant, 0)")
+    return (
+        READINGS_CTE + ", "
+        "clean AS (SELECT entry_id, station_id, created_at, filter_557nm, no_filter, ir, "
+        "CASE WHEN aurora_points < 0 THEN 0.0 ELSE aurora_points END AS aurora_points, "
+        "temperature_c, humidity_pct, sky_temperature_c, day_night, "
+        "CASE WHEN isfinite(temperature_c) THEN temperature_c END AS _vt, "
+        "CASE WHEN isfinite(humidity_pct) THEN humidity_pct END AS _vh FROM readings), "
+        "rolled AS (SELECT *, " + mean.format(v="_vt") + " AS rolling_mean_temperature_c, "
+        + mean.format(v="_vh") + " AS rolling_mean_humidity_pct FROM clean "
+        "WINDOW earlier AS (PARTITION BY station_id ORDER BY created_at RANGE BETWEEN "
+        "INTERVAL 1199999999 MICROSECONDS PRECEDING AND INTERVAL 1 MICROSECONDS PRECEDING), "
+        "same_instant AS (PARTITION BY station_id, created_at ORDER BY entry_id "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+        "labels AS (SELECT DISTINCT station_id, created_at, label FROM sensor_labels "
+        "WHERE label IS NOT NULL), "
+        "features AS (SELECT r.entry_id, r.station_id, r.created_at, r.filter_557nm, r.no_filter, r.ir, "
+        "r.aurora_points, r.temperature_c, r.humidity_pct, r.sky_temperature_c, r.day_night, l.label, "
+        "r.rolling_mean_temperature_c, r.rolling_mean_humidity_pct FROM rolled r LEFT JOIN labels l "
+        "ON l.station_id = r.station_id AND l.created_at = r.created_at)")
+
+
+# Reference SQL (DuckDB): CTEs ending in ``features``, the feature table.
+FEATURES_CTE = _feature_table_sql()
+
+# Reference SQL: the feature table.
+FEATURE_TABLE_SQL = FEATURES_CTE + " SELECT * FROM features"
+
+# Reference SQL: the stored copy read back with its date partition column.
+WRITE_PROCESSED_SQL = (FEATURES_CTE + " SELECT entry_id, station_id, created_at, "
+                       "CAST(created_at AS DATE) AS date, label, rolling_mean_temperature_c, "
+                       "rolling_mean_humidity_pct FROM features")
+
+# Reference SQL: the stored copy read back with the declared schema.
+READ_PROCESSED_SQL = (FEATURES_CTE + " SELECT entry_id, station_id, created_at, label, temperature_c "
+                      "FROM features")
+
+# Reference SQL: feature rows tagged by whether their label is missing.
+SPLIT_BY_LABEL_SQL = (FEATURES_CTE + " SELECT entry_id, label, CASE WHEN label IS NULL THEN 'first' "
+                      "ELSE 'second' END AS part FROM features")
+
+# Reference SQL: night feature rows.
+NIGHT_FILTER_SQL = FEATURES_CTE + " SELECT entry_id, day_night, label FROM features WHERE day_night = 1"
+
+# Reference SQL: row id, time and the default features in order.
+SELECT_FEATURES_SQL = (FEATURES_CTE + " SELECT entry_id, created_at, " + ", ".join(DEFAULT_FEATURES)
+                       + " FROM features")
+
+# Reference SQL: the default features packed as a float array, label as target.
+ASSEMBLE_FEATURES_SQL = (FEATURES_CTE + " SELECT entry_id, ["
+                         + ", ".join(f"CAST({c} AS FLOAT)" for c in DEFAULT_FEATURES)
+                         + "] AS features, label AS target FROM features")
+
+# Reference SQL: scored rows paired with the feature rows' labels.
+ALIGN_BY_ID_SQL = (FEATURES_CTE + " SELECT s.experiment_id, s.entry_id, s.score, f.label AS truth "
+                   "FROM scored_rows s JOIN features f ON f.entry_id = s.entry_id")

@@ -95,3 +95,35 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
              if f.dataType.typeName() == "timestamp_ntz" else F.col(f.name)
              for f in df.schema.fields]
     return df.select(*casts)
+
+
+def _sql_number(col: str) -> str:
+    """DuckDB text-to-double with the same rules as ``to_double``."""
+    t = f"trim({col})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"OR regexp_full_match(lower({t}), '[+-]?(inf|infinity)') THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+# DuckDB reading-time parse: offset or 'Z' instants, naive text as UTC.
+SQL_INSTANT = ("coalesce(timezone('UTC', try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%S%z')), "
+               "try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%SZ'), "
+               "try_strptime(trim(created_at), '%Y-%m-%d %H:%M:%S'), "
+               "try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%S'))")
+
+# Reference SQL (DuckDB, tables as views): every feed row typed.
+TYPED_FEED_SQL = (
+    "SELECT entry_id, station_id, " + SQL_INSTANT + " AS created_at, "
+    + ", ".join(f"{_sql_number(c)} AS {c}" for c in MEASUREMENTS)
+    + ", day_night, fetched_at FROM sensor_feed")
+
+# Reference SQL: CTEs ``typed`` and ``readings`` (one row per entry_id, readable time,
+# earliest-fetched copy) for use at the head of other reference queries.
+READINGS_CTE = (
+    "WITH typed AS (" + TYPED_FEED_SQL + "), "
+    "readings AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY entry_id ORDER BY fetched_at) AS _rn FROM typed WHERE created_at IS NOT NULL) "
+    "WHERE _rn = 1)")
+
+# Reference SQL: the typed feed as read by name, repeats included.
+RAW_FEED_SQL = ("SELECT entry_id, station_id, created_at, " + ", ".join(MEASUREMENTS)
+                + ", day_night FROM (" + TYPED_FEED_SQL + ")")
