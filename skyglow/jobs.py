@@ -285,7 +285,7 @@ def rolling_mean(spark: SparkSession, base: str) -> DataFrame:
 def time_deltas(spark: SparkSession, base: str) -> DataFrame:
     """Seconds since the previous reading of the same station."""
     r = readings(spark, base).select("entry_id", "station_id", "created_at")
-    return timeseries.time_deltas(r)
+    return timeseries.time_deltas(r).select("entry_id", "station_id", "created_at", "delta_s")
 
 
 def gap_stats(spark: SparkSession, base: str) -> DataFrame:

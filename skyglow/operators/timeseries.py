@@ -57,7 +57,8 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in columns:
         v = F.col(f"_v_{c}")
-        total = F.coalesce(F.sum(v).over(earlier), F.lit(0.0)) + F.sum(v).over(same_instant)
+        total = (F.coalesce(F.sum(v).over(earlier), F.lit(0.0))
+                 + F.coalesce(F.sum(v).over(same_instant), F.lit(0.0)))
         n = F.count(v).over(earlier) + F.count(v).over(same_instant)
         staged = staged.withColumn(f"{prefix}{c}", F.when(n >= F.lit(max(min_periods, 1)), total / n))
     drop = ["_us", "_home", "_bucket"] + [f"_v_{c}" for c in columns]
@@ -141,7 +142,7 @@ def _sql():
     return READINGS_CTE
 
 
-_MEAN_SQL = ("(coalesce(sum({v}) OVER earlier, 0) + sum({v}) OVER same_instant) "
+_MEAN_SQL = ("(coalesce(sum({v}) OVER earlier, 0) + coalesce(sum({v}) OVER same_instant, 0)) "
              "/ nullif(count({v}) OVER earlier + count({v}) OVER same_instant, 0)")
 
 # Reference SQL (DuckDB): per-station 20-minute trailing means over distinct readings.

@@ -132,7 +132,7 @@ def rebuild_days(spark: SparkSession, feed_path: str, labels_path: str, table_pa
 
 def _feature_table_sql() -> str:
     from skyglow.sources.feed import READINGS_CTE
-    mean = ("(coalesce(sum({v}) OVER earlier, 0) + sum({v}) OVER same_instant) "
+    mean = ("(coalesce(sum({v}) OVER earlier, 0) + coalesce(sum({v}) OVER same_instant, 0)) "
             "/ nullif(count({v}) OVER earlier + count({v}) OVER same_instant, 0)")
     return (
         READINGS_CTE + ", "
