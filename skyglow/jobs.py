@@ -9,9 +9,7 @@ session's shared checkpoint directory.
 
 from __future__ import annotations
 
-import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from skyglow.operators import quantization, timeseries
 from skyglow.plans import features as feature_plan
 from skyglow.plans import scoring as scoring_plan
 from skyglow.schema import DEFAULT_FEATURES, LIGHT_COUNTS, MEASUREMENTS, NUMERIC_FEATURE_COLUMNS
-from skyglow.session import new_work_dir, table_path
+from skyglow.session import checkpoint_root, new_work_dir, table_path
 from skyglow.sources import experiments as experiment_source
 from skyglow.sources import feed, store
 
@@ -50,18 +48,18 @@ def _memo(spark: SparkSession, key: tuple, build):
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
     """The feature table of a folder of tables, persisted once per session."""
     def build():
+        checkpoint_root(spark)
         fb = feature_plan.build_features(spark, _t(base, "sensor_feed"), _t(base, "sensor_labels"))
-        return fb.features.persist(StorageLevel.MEMORY_AND_DISK)
+        # Written once to the shared checkpoint folder; later plans start from it.
+        return fb.features.checkpoint()
     return _memo(spark, ("features", base), build)
 
 
 def prepared(spark: SparkSession, base: str) -> feature_plan.PreparedData:
     """Prepared model input (splits, z-scored features, scaler), once per session."""
     def build():
-        p = feature_plan.prepare_datasets(feature_table(spark, base))
-        p.assigned = p.assigned.persist(StorageLevel.MEMORY_AND_DISK)
-        p.rows = p.rows.persist(StorageLevel.MEMORY_AND_DISK)
-        return p
+        return feature_plan.prepare_datasets(feature_table(spark, base),
+                                             materialize=lambda df: df.checkpoint())
     return _memo(spark, ("prepared", base), build)
 
 
@@ -550,7 +548,7 @@ def _scored(spark, base, model_id):
     p = prepared(spark, base)
     return _memo(spark, ("scored", base, model_id), lambda: scoring_plan.score_prepared(
         spark, p.rows, feature_table(spark, base), _layers(spark, base), _scalers(spark, base),
-        model_id, assigned=p.assigned).persist(StorageLevel.MEMORY_AND_DISK))
+        model_id, assigned=p.assigned).checkpoint())
 
 
 def residuals(spark: SparkSession, base: str, model_id: str = AUTOENCODER) -> DataFrame:
@@ -659,7 +657,7 @@ def predict_int8(spark: SparkSession, base: str, model_id: str = CLASSIFIER) ->
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     """Holdout metrics of every stored classifier, float and 8-bit, beside its costs."""
-    return scoring_plan.compare_models(spark, prepared(spark, base).rows, feature_table(spark, base),
+    return scoring_plan.compare_models(spark, prepared(spark, base).assigned,
                                        _layers(spark, base), _scalers(spark, base),
                                        spark.read.parquet(_t(base, "experiment_files")), FPR_LIMIT)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,20 +33,42 @@ def score_counts(df: DataFrame, keys: Sequence[str], score: str = "score",
                  F.count_if(F.col(label) != 1).alias("neg")))
 
 
+def _bucket_running_sums(staged: DataFrame, keys: Sequence[str], order_col: str,
+                         value_cols: Sequence[str], descending: bool) -> DataFrame:
+    """Running sums along ``order_col`` of rows already tagged with an
+    order-preserving bucket ``_b``: bucket offsets from a small table of bucket
+    totals, plus a window inside each bucket."""
+    totals = staged.groupBy(*keys, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_n"),
+        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in value_cols])
+    o = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    inside = Window.partitionBy(*keys, "_b").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+    # Groups times buckets rows at most: small enough to broadcast.
+    out = staged.join(F.broadcast(offsets), [*keys, "_b"])
+    out = out.withColumn("rank", (F.col("_o_n") + F.count(F.lit(1)).over(inside) - 1).cast("long"))
+    for c in value_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))
+    return out.drop("_o_n", *[f"_o_{c}" for c in value_cols])
+
+
 def running_totals(counts: DataFrame, keys: Sequence[str], order_col: str,
                    value_cols: Sequence[str], descending: bool = True,
-                   buckets: int = RUNNING_SUM_BUCKETS) -> DataFrame:
+                   buckets: int = RUNNING_SUM_BUCKETS, keep_bucket: bool = False) -> DataFrame:
     """Inclusive running sums of ``value_cols`` along ``order_col`` per group.
 
     Each group's rows are cut into about ``buckets`` ranges at approximate
     quantiles of ``order_col``; the bucket totals (a small table) give each
     bucket's offset, and a window inside each bucket adds the rest. Also adds
-    ``rank``, the 0-based position along the order.
+    ``rank``, the 0-based position along the order, and with ``keep_bucket``
+    the bucket ``_b`` for later running sums in the same order.
     """
     keys = list(keys)
     if not keys:
         out = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], order_col,
-                             value_cols, descending, buckets)
+                             value_cols, descending, buckets, keep_bucket)
         return out.drop("_all")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
@@ -57,19 +80,62 @@ def running_totals(counts: DataFrame, keys: Sequence[str], order_col: str,
         bucket = F.size(F.filter("_bounds", lambda b: b < x))
     # One row of bucket bounds per group; adaptive execution broadcasts it.
     staged = counts.join(bounds, keys).withColumn("_b", bucket).drop("_bounds")
-    totals = staged.groupBy(*keys, "_b").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_n"),
-        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in value_cols])
-    o = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    inside = Window.partitionBy(*keys, "_b").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
-    out = staged.join(F.broadcast(offsets), [*keys, "_b"])
-    out = out.withColumn("rank", (F.col("_o_n") + F.count(F.lit(1)).over(inside) - 1).cast("long"))
-    for c in value_cols:
-        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))
-    return out.drop("_b", "_o_n", *[f"_o_{c}" for c in value_cols])
+    out = _bucket_running_sums(staged, keys, order_col, value_cols, descending)
+    return out if keep_bucket else out.drop("_b")
+
+
+def score_table(df: DataFrame, keys: Sequence[str], score: str = "score",
+                label: str = "label") -> DataFrame:
+    """Per (keys, distinct score, descending): pos, neg, rank, cum_pos, cum_neg,
+    and the group's P, N and number of distinct scores ``_k``.
+
+    The table has one row per distinct score, far fewer than the rows; it is
+    cached because the ROC points, the AUC and the cut all read it.
+    """
+    keys = list(keys)
+    counts = score_counts(df, keys, score, label).persist(StorageLevel.MEMORY_AND_DISK)
+    run = running_totals(counts, keys, "threshold", ["pos", "neg"], keep_bucket=True)
+    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                                       F.count(F.lit(1)).alias("_k"))
+    return run.join(totals, keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def points_from_table(table: DataFrame, keys: Sequence[str], drop_intermediate: bool = True) -> DataFrame:
+    """ROC points from a ``score_table``: the (+inf, 0, 0) point, then one per kept score."""
+    keys = list(keys)
+    if drop_intermediate:
+        nxt = table.select(*keys, (F.col("rank") - 1).alias("rank"),
+                           F.col("pos").alias("_npos"), F.col("neg").alias("_nneg"))
+        flagged = table.join(nxt, [*keys, "rank"], "left")
+        interior = (F.col("rank") > 0) & (F.col("rank") < F.col("_k") - 1)
+        same_step = (F.col("pos") == F.col("_npos")) & (F.col("neg") == F.col("_nneg"))
+        flagged = (flagged.withColumn("_drop", F.coalesce(interior & same_step, F.lit(False)).cast("long"))
+                   .drop("_npos", "_nneg", "rank"))
+        # Points are renumbered by subtracting the dropped points above them.
+        run = _bucket_running_sums(flagged, keys, "threshold", ["_drop"], True)
+        kept = run.filter(F.col("_drop") == 0)
+        kept = kept.withColumn("point", (F.col("rank") + 1 - F.col("cum__drop")).cast("int"))
+    else:
+        kept = table.withColumn("point", (F.col("rank") + 1).cast("int"))
+    pts = kept.select(*keys, "point", "threshold", F.col("cum_neg").alias("fp"),
+                      F.col("cum_pos").alias("tp"), "P", "N")
+    first = (table.filter(F.col("rank") == 0)
+             .select(*keys, F.lit(0).alias("point"), F.lit(INF).alias("threshold"),
+                     F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"), "P", "N"))
+    return (first.unionByName(pts)
+            .withColumn("fpr", F.try_divide(F.col("fp").cast("double"), F.col("N")))
+            .withColumn("tpr", F.try_divide(F.col("tp").cast("double"), F.col("P"))))
+
+
+def auc_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trapezoid AUC per group from a ``score_table``: sum of neg * (2 tp_before + pos) / 2PN."""
+    keys = list(keys)
+    area = table.groupBy(*keys).agg(
+        F.sum(F.col("neg") * (2 * (F.col("cum_pos") - F.col("pos")) + F.col("pos"))).alias("_a"),
+        F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    return area.select(*keys, F.try_divide(F.col("_a").cast("double"),
+                                           2.0 * F.col("p") * F.col("n")).alias("auc"),
+                       F.col("p").cast("long").alias("p"), F.col("n").cast("long").alias("n"))
 
 
 def roc_points(df: DataFrame, keys: Sequence[str] = (), score: str = "score",
@@ -85,31 +151,7 @@ def roc_points(df: DataFrame, keys: Sequence[str] = (), score: str = "score",
     if not keys:
         return roc_points(df.withColumn("_all", F.lit(0)), ["_all"], score, label,
                           drop_intermediate).drop("_all")
-    counts = score_counts(df, keys, score, label)
-    run = running_totals(counts, keys, "threshold", ["pos", "neg"])
-    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                       F.count(F.lit(1)).alias("_k"))
-    run = run.join(totals, keys)
-    if drop_intermediate:
-        nxt = run.select(*keys, (F.col("rank") - 1).alias("rank"),
-                         F.col("pos").alias("_npos"), F.col("neg").alias("_nneg"))
-        run = run.join(nxt, [*keys, "rank"], "left")
-        interior = (F.col("rank") > 0) & (F.col("rank") < F.col("_k") - 1)
-        same_step = (F.col("pos") == F.col("_npos")) & (F.col("neg") == F.col("_nneg"))
-        run = run.filter(~(interior & same_step)).drop("_npos", "_nneg")
-        # Renumber the kept points along the score order.
-        run = running_totals(run.withColumn("_one", F.lit(1)), keys, "threshold", ["_one"])
-        run = run.withColumn("point", F.col("cum__one").cast("int")).drop("_one", "cum__one")
-    else:
-        run = run.withColumn("point", (F.col("rank") + 1).cast("int"))
-    pts = run.select(*keys, "point", "threshold", F.col("cum_neg").alias("fp"),
-                     F.col("cum_pos").alias("tp"), "P", "N")
-    first = totals.select(*keys, F.lit(0).alias("point"), F.lit(INF).alias("threshold"),
-                          F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"),
-                          "P", "N")
-    return (first.unionByName(pts)
-            .withColumn("fpr", F.try_divide(F.col("fp").cast("double"), F.col("N")))
-            .withColumn("tpr", F.try_divide(F.col("tp").cast("double"), F.col("P"))))
+    return points_from_table(score_table(df, keys, score, label), keys, drop_intermediate)
 
 
 def roc_auc(df: DataFrame, keys: Sequence[str] = (), score: str = "score",
@@ -117,18 +159,12 @@ def roc_auc(df: DataFrame, keys: Sequence[str] = (), score: str = "score",
     """Trapezoid area under the exact ROC per group; null if a class is absent.
 
     Equal to the chance that a random positive outscores a random negative,
-    ties counting half: sum over distinct scores of neg * (2 * tp_before + pos),
-    divided by 2 P N. Columns: keys, auc, p, n.
+    ties counting half. Columns: keys, auc, p, n.
     """
     keys = list(keys)
-    counts = score_counts(df, keys, score, label)
-    run = running_totals(counts, keys, "threshold", ["pos"])
-    area = run.groupBy(*keys).agg(
-        F.sum(F.col("neg") * (2 * (F.col("cum_pos") - F.col("pos")) + F.col("pos"))).alias("_a"),
-        F.sum("pos").alias("p"), F.sum("neg").alias("n"))
-    return area.select(*keys, F.try_divide(F.col("_a").cast("double"),
-                                           2.0 * F.col("p") * F.col("n")).alias("auc"),
-                       F.col("p").cast("long").alias("p"), F.col("n").cast("long").alias("n"))
+    if not keys:
+        return roc_auc(df.withColumn("_all", F.lit(0)), ["_all"], score, label).drop("_all")
+    return auc_from_table(score_table(df, keys, score, label), keys)
 
 
 def cut_at_fpr(points: DataFrame, keys: Sequence[str] = (), limit: float = 1e-4) -> DataFrame:
@@ -212,14 +248,15 @@ def evaluate_in_sample(df: DataFrame, keys: Sequence[str] = ("experiment_id", "s
     """
     keys = list(keys)
     rows = _clean(df, score, label)
-    pts = roc_points(rows, keys, score, label)
+    table = score_table(rows, keys, score, label)
+    pts = points_from_table(table, keys)
     cut = cut_at_fpr(pts, keys, limit)
     cut = cut.withColumn("cut", F.when(F.col("is_first"), F.lit(1.0)).otherwise(F.col("cut")))
     groups = rows.select(*keys).distinct()
     cut = groups.join(cut, keys, "left")
     counts = confusion_counts(rows.join(cut.select(*keys, F.col("cut").alias("_cut")), keys),
                               keys, F.col("_cut"), score, label)
-    auc = roc_auc(rows, keys, score, label).select(*keys, F.col("auc").alias("roc_auc"))
+    auc = auc_from_table(table, keys).select(*keys, F.col("auc").alias("roc_auc"))
     out = precision_recall_f1(counts.join(cut, keys).join(auc, keys))
     return out.select(*keys, "roc_auc", "cut", "tpr", F.col("fpr").alias("real_fpr"),
                       "tn", "fp", "fn", "tp", "precision", "recall", "f1")
@@ -240,11 +277,12 @@ def evaluate_holdout(df: DataFrame, keys: Sequence[str] = ("experiment_id",),
     cuts = cut_at_fpr(roc_points(val, keys, score, label), keys, limit).select(*keys, "cut")
     groups = rows.select(*keys).distinct()
     cuts = groups.join(cuts, keys, "left")
-    test_pts = roc_points(test, keys, score, label)
+    test_table = score_table(test, keys, score, label)
+    test_pts = points_from_table(test_table, keys)
     near = nearest_threshold_tpr(test_pts, cuts, keys).select(*keys, F.col("tpr").alias("tpr_at_fpr"))
     counts = confusion_counts(test.join(cuts.withColumnRenamed("cut", "_cut"), keys), keys,
                               F.col("_cut"), score, label)
-    auc = roc_auc(test, keys, score, label).select(*keys, F.col("auc").alias("roc_auc"))
+    auc = auc_from_table(test_table, keys).select(*keys, F.col("auc").alias("roc_auc"))
     neg = F.col("tn") + F.col("fp")
     pos = F.col("fn") + F.col("tp")
 

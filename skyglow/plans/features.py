@@ -71,12 +71,15 @@ class PreparedData:
 
 def prepare_datasets(features: DataFrame, feature_cols: Sequence[str] = DEFAULT_FEATURES,
                      seed: int = 42, val: float = 0.1, test: float = 0.1,
-                     night_only: bool = True, night_unlabelled: bool = False) -> PreparedData:
+                     night_only: bool = True, night_unlabelled: bool = False,
+                     materialize=None) -> PreparedData:
     """Split labelled night rows 80/10/10, keep unlabelled rows apart, z-score all.
 
     A row is identified by (entry_id, label): a reading labelled both 0 and 1
     is two rows. Unlabelled rows form split 'unlabeled', without the night
     filter unless ``night_unlabelled``. The scaler is fitted on train only.
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
+    split assignment, which the scaler fit, the counts and the output share.
     """
     feature_cols = list(feature_cols)
     night = F.col("day_night") == 1 if night_only else F.lit(True)
@@ -85,12 +88,14 @@ def prepare_datasets(features: DataFrame, feature_cols: Sequence[str] = DEFAULT_
                                  & (night if night_unlabelled else F.lit(True)))
     split = split_train_val_test(labelled, ["entry_id", "label"], seed, val, test)
     split = split.unionByName(unlabelled.withColumn("split", F.lit("unlabeled")))
+    if materialize is not None:
+        split = materialize(split)
     scaler = fit_scaler(split.filter(F.col("split") == "train"), feature_cols)
     stats = scaler_to_dict(scaler)
     rows = split.select("entry_id", "split", zscore_array(stats, feature_cols).alias("features"),
                         "label", "created_at", "day_night")
     counts = {"labelled_before_night_filter": features.filter(F.col("label").isNotNull()).count(),
-              "labelled_night": labelled.count()}
+              "labelled_night": split.filter(F.col("split") != "unlabeled").count()}
     return PreparedData(rows, scaler, counts, split)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,14 +167,14 @@ def score_many(rows: DataFrame, nets: Sequence[networks.Network], stats: dict,
     return rows.select(*keep, "features").mapInArrow(score, schema)
 
 
-def compare_models(spark: SparkSession, prepared_rows: DataFrame, features_table: DataFrame,
-                   layers: DataFrame, scalers: DataFrame, experiment_files: DataFrame,
-                   limit: float = 1e-4) -> DataFrame:
+def compare_models(spark: SparkSession, assigned: DataFrame, layers: DataFrame, scalers: DataFrame,
+                   experiment_files: DataFrame, limit: float = 1e-4) -> DataFrame:
     """Holdout metrics of every stored classifier, float and 8-bit, beside its costs.
 
     One pass calibrates all models on the training rows, one pass scores the
     validation and test rows with every model and variant, and the holdout
-    evaluation runs with keys (model_id, variant). Costs come from the layer
+    evaluation runs with keys (model_id, variant). ``assigned`` is the feature
+    table with each row's split. Costs come from the layer
     shapes and the model's metadata from its experiment file.
     """
     kinds = networks.model_kinds(layers).filter(F.col("kind") == "classifier")
@@ -186,10 +187,6 @@ def compare_models(spark: SparkSession, prepared_rows: DataFrame, features_table
     stats = {i: {} for i in ids}
     for r in scalers.filter(F.col("model_id").isin(ids)).dropDuplicates(["model_id", "feature"]).collect():
         stats[r["model_id"]][r["feature"]] = (r["mean"], r["std"])
-    keys = prepared_rows.select("entry_id", "label", "split")
-    assigned = (features_table.join(keys, [features_table.entry_id == keys.entry_id,
-                                           features_table.label.eqNullSafe(keys.label)])
-                .select(features_table["*"], keys.split))
     raw = assigned.select("entry_id", "split", "label",
                           F.array(*[F.col(c).cast("double") for c in DEFAULT_FEATURES]).alias("features"))
     cal = calibrate_many(raw.filter(F.col("split") == "train"), nets, stats).collect()
@@ -197,7 +194,9 @@ def compare_models(spark: SparkSession, prepared_rows: DataFrame, features_table
     for r in cal:
         ranges.setdefault(r["model_id"], {})[r["tensor"]] = (r["scale"], r["zero_point"])
     complete = {i: v for i, v in ranges.items() if len(v) == len(by_model[i]) + 1}
-    scored = score_many(raw.filter(F.col("split").isin("val", "test")), nets, stats, complete)
+    # The scores feed several aggregates; keep one copy instead of rescoring for each.
+    scored = score_many(raw.filter(F.col("split").isin("val", "test")), nets, stats, complete).persist(
+        StorageLevel.MEMORY_AND_DISK)
     metrics = evaluation.evaluate_holdout(scored, ["model_id", "variant"], limit=limit)
     costs = networks.layer_cost_counts(layers.filter(F.col("model_id").isin(ids)))
     meta, _ = experiment_source.scan_experiments(experiment_files, ["model_name", "model_type", "activation"])
