@@ -29,7 +29,7 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
                  keys: Sequence[str] = ("station_id",), time_col: str = "created_at",
                  id_col: str = "entry_id", window_minutes: float = 20,
                  bucket_us: int = MICROS_PER_DAY, prefix: str = "rolling_mean_",
-                 min_periods: int = 1) -> DataFrame:
+                 min_periods: int = 1, dedupe_order: str | None = None) -> DataFrame:
     """Trailing mean of each column over the window ``(t - w, t]`` per series.
 
     Only finite, non-null values count. A reading at the same instant counts
@@ -37,6 +37,10 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
     before them, not after. The mean is null with fewer than ``min_periods``
     values. The result has the input's rows and columns plus one column per
     rolled column.
+
+    With ``dedupe_order`` the input may hold copies of a reading (same id,
+    series and time); the first by that column is kept. Copies land in the
+    same partition as the window, so this costs no extra shuffle.
     """
     w = int(round(window_minutes * MICROS_PER_MINUTE))
     if w > bucket_us:
@@ -51,6 +55,10 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
     for c in columns:
         staged = staged.withColumn(f"_v_{c}", finite_or_null(F.col(c).cast("double")))
     staged = staged.repartition(*keys, "_bucket")
+    if dedupe_order is not None:
+        first = Window.partitionBy(*keys, "_bucket", id_col).orderBy(dedupe_order)
+        staged = (staged.withColumn("_copy", F.row_number().over(first))
+                  .filter(F.col("_copy") == 1).drop("_copy"))
     earlier = (Window.partitionBy(*keys, "_bucket").orderBy("_us")
                .rangeBetween(-(w - 1), -1))
     same_instant = (Window.partitionBy(*keys, "_bucket", "_us").orderBy(id_col)

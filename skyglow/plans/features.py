@@ -18,20 +18,24 @@ from skyglow.operators.ordering import split_train_val_test
 from skyglow.operators.scaling import fit_scaler, scaler_to_dict, zscore_array
 from skyglow.operators.timeseries import rolling_mean
 from skyglow.schema import DEFAULT_FEATURES, FEATURE_TABLE_COLUMNS, ROLLING_COLUMNS
-from skyglow.sources.feed import (distinct_readings, quarantine_unreadable, read_feed_text,
-                                  read_labels, type_feed, usable_labels)
+from skyglow.sources.feed import (quarantine_unreadable, read_feed_text, read_labels, type_feed,
+                                  usable_labels)
 
 
 def feature_rows(readings: DataFrame, labels: DataFrame,
                  rolling_columns: Sequence[str] = ROLLING_COLUMNS,
                  window_minutes: float = 20) -> DataFrame:
-    """Feature table from distinct typed readings and a label table.
+    """Feature table from typed readings with readable time and a label table.
 
-    Rolling means run over the distinct readings; the label join comes after,
-    so a reading labelled twice is one reading in every window.
+    Copies of a reading (same entry_id; the earliest fetched is kept) are
+    removed inside the rolling window's partitions, so the whole feed is
+    shuffled once. Rolling means run over the distinct readings; the label
+    join comes after, so a reading labelled twice is one reading in every
+    window.
     """
-    readings = clean_readings(validate_and_drop(readings, drop=("clear_sky_value", "fetched_at")))
-    rolled = rolling_mean(readings, rolling_columns, window_minutes=window_minutes)
+    readings = clean_readings(validate_and_drop(readings, drop=("clear_sky_value",)))
+    order = "fetched_at" if "fetched_at" in readings.columns else "entry_id"
+    rolled = rolling_mean(readings, rolling_columns, window_minutes=window_minutes, dedupe_order=order)
     return attach_labels(rolled, usable_labels(labels)).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -54,8 +58,7 @@ def build_features(spark: SparkSession, feed_path: str, labels_path: str,
     if fetched_until is not None:
         typed = typed.filter(F.col("fetched_at") <= F.lit(fetched_until).cast("timestamp"))
     readable = typed.filter(F.col("created_at").isNotNull()).drop("created_at_text")
-    features = feature_rows(distinct_readings(readable), read_labels(spark, labels_path),
-                            window_minutes=window_minutes)
+    features = feature_rows(readable, read_labels(spark, labels_path), window_minutes=window_minutes)
     return FeatureBuild(features, quarantine_unreadable(typed))
 
 
@@ -127,8 +130,7 @@ def rebuild_days(spark: SparkSession, feed_path: str, labels_path: str, table_pa
     near = (readable.withColumn("date", F.explode(F.array_distinct(
         F.array(F.to_date("created_at"), F.to_date(later)))))
         .join(days, "date", "left_semi").drop("date"))
-    rebuilt = feature_rows(distinct_readings(near), read_labels(spark, labels_path),
-                           window_minutes=window_minutes)
+    rebuilt = feature_rows(near, read_labels(spark, labels_path), window_minutes=window_minutes)
     keep = (rebuilt.withColumn("date", F.to_date("created_at")).join(days, "date", "left_semi")
             .drop("date"))
     write_days(keep, table_path)
