@@ -6,7 +6,8 @@ station holds the largest reading time seen so far, the readings not yet
 emitted and the last few minutes of emitted ones as context:
 
 - a reading more than ``lateness`` behind the station's largest time is
-  dropped and reported as late; a repeated entry_id is ignored;
+  dropped and reported as late; a repeated entry_id still held is ignored,
+  and an older re-export (its id no longer held) is late like any other;
 - a buffered reading is emitted once it lies more than ``lateness`` behind the
   largest time, because no reading that could still change its window can be
   accepted any more;
