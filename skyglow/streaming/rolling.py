@@ -116,7 +116,7 @@ def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10)
                                 "night": [r.day_night for r in accepted],
                                 "fetched": [r.fetched for r in accepted], "emitted": False,
                                 **{c: [getattr(r, c) for r in accepted] for c in CARRIED}})
-            held = pd.concat([held, add], ignore_index=True)
+            held = add if held.empty else pd.concat([held, add], ignore_index=True)
         max_us = current
         held = held.sort_values(["us", "entry_id"], kind="stable").reset_index(drop=True)
         out = []
