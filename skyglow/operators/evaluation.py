@@ -46,8 +46,8 @@ def _bucket_running_sums(staged: DataFrame, keys: Sequence[str], order_col: str,
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in value_cols])
     o = F.col(order_col).desc() if descending else F.col(order_col).asc()
     inside = Window.partitionBy(*keys, "_b").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
-    # Groups times buckets rows at most: small enough to broadcast.
-    out = staged.join(F.broadcast(offsets), [*keys, "_b"])
+    # Groups times buckets rows; adaptive execution broadcasts it when small.
+    out = staged.join(offsets, [*keys, "_b"])
     out = out.withColumn("rank", (F.col("_o_n") + F.count(F.lit(1)).over(inside) - 1).cast("long"))
     for c in value_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))

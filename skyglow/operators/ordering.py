@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyglow.operators.timeseries import MICROS_PER_DAY
+from skyglow.operators.timeseries import MICROS_PER_MINUTE
 
 # Top bits of a 64-bit hash used as the rank bucket: 2**HASH_BUCKET_BITS buckets.
 HASH_BUCKET_BITS = 10
@@ -30,8 +30,8 @@ def hash_bucket(key: Column) -> Column:
     return F.shiftright(key, 64 - HASH_BUCKET_BITS)
 
 
-def time_bucket(time_col: str, bucket_us: int = MICROS_PER_DAY) -> Column:
-    """Order-preserving bucket of an instant: its day (or other width)."""
+def time_bucket(time_col: str, bucket_us: int = MICROS_PER_MINUTE) -> Column:
+    """Order-preserving bucket of an instant: its minute (or other width)."""
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_us)).cast("long")
 
 
@@ -39,8 +39,9 @@ def distributed_position(df: DataFrame, order: Sequence[Column], bucket: Column,
                          keys: Sequence[str] = (), out: str = "position") -> DataFrame:
     """0-based position of each row in ``order`` within each group of ``keys``.
 
-    ``bucket`` must not decrease along ``order``. The per-bucket counts are a
-    small table (groups times buckets); it is broadcast back to the rows.
+    ``bucket`` must not decrease along ``order``. The per-bucket counts form a
+    table of groups times buckets, far smaller than the rows; adaptive
+    execution broadcasts it back when it is under the broadcast threshold.
     """
     keys = list(keys)
     staged = df.withColumn("_pb", bucket)
@@ -49,13 +50,13 @@ def distributed_position(df: DataFrame, order: Sequence[Column], bucket: Column,
     offsets = (counts.withColumn("_po", F.coalesce(F.sum("_pc").over(before), F.lit(0)))
                .drop("_pc"))
     inside = Window.partitionBy(*keys, "_pb").orderBy(*order)
-    return (staged.join(F.broadcast(offsets), [*keys, "_pb"])
+    return (staged.join(offsets, [*keys, "_pb"])
             .withColumn(out, (F.col("_po") + F.row_number().over(inside) - 1).cast("long"))
             .drop("_pb", "_po"))
 
 
 def sort_by_time(df: DataFrame, time_col: str = "created_at", id_col: str = "entry_id",
-                 out: str = "position", bucket_us: int = MICROS_PER_DAY) -> DataFrame:
+                 out: str = "position", bucket_us: int = MICROS_PER_MINUTE) -> DataFrame:
     """Number readings from 0 by (time, id) over the whole table."""
     return distributed_position(df, [F.col(time_col), F.col(id_col)],
                                 time_bucket(time_col, bucket_us), out=out)

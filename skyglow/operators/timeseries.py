@@ -1,7 +1,7 @@
 """Time-window operators over per-station series: rolling means and gaps.
 
 A window ordered by time alone would put a whole series in one task. Every
-operator here partitions by the series keys plus a time bucket (one day by
+operator here partitions by the series keys plus a time bucket (two hours by
 default). For a trailing window of length w, a reading is copied into each
 later bucket whose readings can still see it, the window runs per bucket, and
 only the copy in the reading's own bucket is kept.
@@ -18,7 +18,12 @@ from skyglow.functions.parsing import finite_or_null
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+# Time buckets of the per-station windows. Two hours keep one bucket of even
+# the busiest station small, while a 20-minute window copies at most a sixth
+# of the readings into the next bucket.
+WINDOW_BUCKET_US = 2 * MICROS_PER_HOUR
 
 
 def _us(time_col: str) -> Column:
@@ -28,7 +33,7 @@ def _us(time_col: str) -> Column:
 def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humidity_pct"),
                  keys: Sequence[str] = ("station_id",), time_col: str = "created_at",
                  id_col: str = "entry_id", window_minutes: float = 20,
-                 bucket_us: int = MICROS_PER_DAY, prefix: str = "rolling_mean_",
+                 bucket_us: int = WINDOW_BUCKET_US, prefix: str = "rolling_mean_",
                  min_periods: int = 1, dedupe_order: str | None = None) -> DataFrame:
     """Trailing mean of each column over the window ``(t - w, t]`` per series.
 
@@ -75,7 +80,7 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
 
 def time_deltas(df: DataFrame, keys: Sequence[str] = ("station_id",),
                 time_col: str = "created_at", id_col: str = "entry_id",
-                bucket_us: int = MICROS_PER_DAY, out: str = "delta_s") -> DataFrame:
+                bucket_us: int = WINDOW_BUCKET_US, out: str = "delta_s") -> DataFrame:
     """Seconds since the previous reading of the same series.
 
     Readings are ordered by (time, id); a repeated instant gives 0 and the
