@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyglow.operators.ordering import distributed_position, time_bucket
+from skyglow.operators.timeseries import MICROS_PER_HOUR
 
 
 def _days(start: Column, end: Column) -> Column:
@@ -54,8 +55,9 @@ def label_intervals(readings: DataFrame, intervals: DataFrame, threshold: float
 
 def review_windows(readings: DataFrame, size: int = 30, score_col: str = "aurora_points") -> DataFrame:
     """Consecutive windows of ``size`` readings per station in (time, id) order."""
+    # Hourly rank buckets: bounded per task, and stations x hours offsets.
     pos = distributed_position(readings, [F.col("created_at"), F.col("entry_id")],
-                               time_bucket("created_at"), keys=["station_id"], out="_pos")
+                               time_bucket("created_at", MICROS_PER_HOUR), keys=["station_id"], out="_pos")
     return (pos.groupBy("station_id", F.floor(F.col("_pos") / size).cast("long").alias("window_no"))
             .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
                  F.count(F.lit(1)).cast("int").alias("n_readings"),
