@@ -138,16 +138,16 @@ def rebuild_days(spark: SparkSession, feed_path: str, labels_path: str, table_pa
 
 
 def _feature_table_sql() -> str:
+    from skyglow.operators.timeseries import _MEAN_SQL, _MICRO_SQL
     from skyglow.sources.feed import READINGS_CTE
-    mean = ("(coalesce(sum({v}) OVER earlier, 0) + coalesce(sum({v}) OVER same_instant, 0)) "
-            "/ nullif(count({v}) OVER earlier + count({v}) OVER same_instant, 0)")
+    mean = _MEAN_SQL
     return (
         READINGS_CTE + ", "
         "clean AS (SELECT entry_id, station_id, created_at, filter_557nm, no_filter, ir, "
         "CASE WHEN aurora_points < 0 THEN 0.0 ELSE aurora_points END AS aurora_points, "
         "temperature_c, humidity_pct, sky_temperature_c, day_night, "
-        "CASE WHEN isfinite(temperature_c) THEN temperature_c END AS _vt, "
-        "CASE WHEN isfinite(humidity_pct) THEN humidity_pct END AS _vh FROM readings), "
+        + _MICRO_SQL.format(c="temperature_c") + " AS _vt, "
+        + _MICRO_SQL.format(c="humidity_pct") + " AS _vh FROM readings), "
         "rolled AS (SELECT *, " + mean.format(v="_vt") + " AS rolling_mean_temperature_c, "
         + mean.format(v="_vh") + " AS rolling_mean_humidity_pct FROM clean "
         "WINDOW earlier AS (PARTITION BY station_id ORDER BY created_at RANGE BETWEEN "
