@@ -78,12 +78,15 @@ def test_rolling_mean_independent_of_bucket_and_partitions(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-12
-    # Brute force over the same rows.
+    # Brute force over the same rows; sums are exact at the default resolution of 1e-6.
     rows = sorted(zip(range(1, 401), minutes, values), key=lambda r: (r[1], r[0]))
     for i, m, _ in rows:
-        seen = [v for j, mm, v in rows if v is not None and m - 20 < mm <= m and (mm < m or j <= i)]
-        want = sum(seen) / len(seen) if seen else None
-        assert (want is None and a[i] is None) or abs(want - a[i]) < 1e-9
+        seen = [round(v * 1e6) for j, mm, v in rows if v is not None and m - 20 < mm <= m and (mm < m or j <= i)]
+        want = sum(seen) / (len(seen) * 1e6) if seen else None
+        assert (want is None and a[i] is None) or abs(want - a[i]) < 1e-12
+    plain = {r["entry_id"]: r["rolling_mean_temperature_c"]
+             for r in timeseries.rolling_mean(df, resolution=None).collect()}
+    assert all((a[k] is None and plain[k] is None) or abs(a[k] - plain[k]) < 1e-6 for k in a)
 
 
 def test_time_deltas_and_exact_median(spark):
