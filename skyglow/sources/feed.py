@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyglow.functions.parsing import parse_instant, to_double
-from skyglow.schema import FEED_SCHEMA, LABEL_SCHEMA, MEASUREMENTS
+from skyglow.schema import FEED_SCHEMA, LABEL_SCHEMA, LIGHT_COUNTS, MEASUREMENTS
 from skyglow.session import ensure_utc
 
 
@@ -127,3 +127,25 @@ READINGS_CTE = (
 # Reference SQL: the typed feed as read by name, repeats included.
 RAW_FEED_SQL = ("SELECT entry_id, station_id, created_at, " + ", ".join(MEASUREMENTS)
                 + ", day_night FROM (" + TYPED_FEED_SQL + ")")
+
+# Reference SQL: reading-time text as an instant with the wall time in the station's zone.
+PARSE_TIME_SQL = (
+    "SELECT f.entry_id, f.created_at AS raw, " + SQL_INSTANT + " AS instant, "
+    "timezone(coalesce(s.tz_name, 'UTC'), (" + SQL_INSTANT + ") AT TIME ZONE 'UTC') AS local_time, "
+    "(" + SQL_INSTANT + ") IS NOT NULL AS ok FROM sensor_feed f LEFT JOIN stations s "
+    "ON s.station_id = f.station_id")
+
+# Reference SQL: every measurement text (and the night flag) of each row as a double.
+COERCE_FLOAT_SQL = (
+    "WITH t AS (SELECT entry_id, " + ", ".join(MEASUREMENTS)
+    + ", CAST(day_night AS VARCHAR) AS day_night FROM sensor_feed) "
+    "SELECT entry_id, name AS \"column\", raw, " + _sql_number("raw") + " AS value FROM "
+    "t UNPIVOT INCLUDE NULLS (raw FOR name IN (" + ", ".join(MEASUREMENTS) + ", day_night))")
+
+# Reference SQL: light counts as doubles and the night flag.
+COERCE_INT_SQL = ("SELECT entry_id, " + ", ".join(f"{_sql_number(c)} AS {c}" for c in LIGHT_COUNTS)
+                  + ", day_night FROM sensor_feed")
+
+# Reference SQL: onboard scores with negatives raised to zero.
+CLIP_LOWER_SQL = ("SELECT entry_id, CASE WHEN v < 0 THEN 0.0 ELSE v END AS aurora_points FROM "
+                  "(SELECT entry_id, " + _sql_number("aurora_points") + " AS v FROM sensor_feed)")
