@@ -156,12 +156,19 @@ def gap_stats(df: DataFrame, keys: Sequence[str] = ("station_id",),
     """
     keys = list(keys)
     gaps = time_deltas(df, keys, time_col, id_col).filter(F.col("delta_s").isNotNull())
-    stats = gaps.groupBy(*keys).agg(
-        F.count("delta_s").alias("n_gaps"), F.min("delta_s").alias("min_s"),
-        F.max("delta_s").alias("max_s"), F.avg("delta_s").alias("mean_s"),
-        F.stddev_samp("delta_s").alias("std_s"),
-        *([F.percentile_approx("delta_s", 0.5, approx_accuracy).alias("approx_median_s")]
+    d = F.col("delta_s")
+    sums = gaps.groupBy(*keys).agg(
+        F.count(d).alias("n_gaps"), F.min(d).alias("min_s"), F.max(d).alias("max_s"),
+        F.sum(d).alias("_s1"), F.sum(d * d).alias("_s2"),
+        *([F.percentile_approx(d, 0.5, approx_accuracy).alias("approx_median_s")]
           if approx_accuracy else []))
+    # Mean and sample std from the first two power sums: gaps of whole seconds
+    # sum exactly, so the result does not depend on partitioning.
+    n = F.col("n_gaps").cast("double")
+    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1)
+    stats = (sums.withColumn("mean_s", F.col("_s1") / n)
+             .withColumn("std_s", F.when(F.col("n_gaps") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))))
+             .drop("_s1", "_s2"))
     if approx_accuracy:
         return stats
     return stats.join(exact_median(gaps, keys, "delta_s", "median_s"), keys)
@@ -197,7 +204,9 @@ _DELTAS_CTE = (_sql() + ", deltas AS (SELECT entry_id, station_id, created_at, "
 TIME_DELTAS_SQL = _DELTAS_CTE + " SELECT * FROM deltas"
 
 # Reference SQL: per-station gap statistics with the exact median.
-GAP_STATS_SQL = (_DELTAS_CTE + " SELECT station_id, count(delta_s) AS n_gaps, min(delta_s) AS min_s, "
-                 "max(delta_s) AS max_s, avg(delta_s) AS mean_s, stddev_samp(delta_s) AS std_s, "
-                 "quantile_cont(delta_s, 0.5) AS median_s FROM deltas WHERE delta_s IS NOT NULL "
-                 "GROUP BY station_id")
+GAP_STATS_SQL = (_DELTAS_CTE + ", m AS (SELECT station_id, count(delta_s) AS n_gaps, "
+                 "min(delta_s) AS min_s, max(delta_s) AS max_s, sum(delta_s) AS s1, "
+                 "sum(delta_s * delta_s) AS s2, quantile_cont(delta_s, 0.5) AS median_s FROM deltas "
+                 "WHERE delta_s IS NOT NULL GROUP BY station_id) SELECT station_id, n_gaps, min_s, max_s, "
+                 "s1 / CAST(n_gaps AS DOUBLE) AS mean_s, CASE WHEN n_gaps > 1 THEN sqrt(greatest((s2 - s1 * s1 "
+                 "/ CAST(n_gaps AS DOUBLE)) / (CAST(n_gaps AS DOUBLE) - 1), 0.0)) END AS std_s, median_s FROM m")
