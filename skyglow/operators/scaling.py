@@ -89,18 +89,3 @@ def zscore_array(stats: Mapping[str, tuple[float | None, float | None]],
     """The z-scored columns packed as one array, nulls kept in place."""
     return F.array(*[zscore(c, *stats.get(c, (None, None))).cast(element_type) for c in columns])
 
-
-def _denormalize_sql(model_id: str, columns) -> str:
-    from skyglow.plans.features import FEATURES_CTE
-    stats = (", st AS (SELECT feature, first(mean) AS mean, first(std) AS std FROM model_scalers "
-             f"WHERE model_id = '{model_id}' GROUP BY feature)")
-    z = ", ".join(f"(f.{c} - (SELECT mean FROM st WHERE feature = '{c}')) / "
-                  f"nullif((SELECT std FROM st WHERE feature = '{c}'), 0) AS {c}" for c in columns)
-    back = ", ".join(f"{c} * (SELECT std FROM st WHERE feature = '{c}') + "
-                     f"(SELECT mean FROM st WHERE feature = '{c}') AS {c}" for c in ("temperature_c", "humidity_pct"))
-    return (FEATURES_CTE + stats + f", z AS (SELECT f.entry_id, {z} FROM features f) "
-            f"SELECT entry_id, {back} FROM z")
-
-
-# Reference SQL (DuckDB): features z-scored with the stored scaler of exp-001 and mapped back.
-DENORMALIZE_SQL = _denormalize_sql("exp-001", ("temperature_c", "humidity_pct"))

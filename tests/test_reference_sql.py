@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from skyglow import jobs
-from skyglow.operators import cleaning, evaluation, labelling, networks, ordering, scaling, timeseries
+from skyglow.operators import cleaning, evaluation, labelling, networks, ordering, timeseries
 from skyglow.plans import features
 from skyglow.sources import feed
 
@@ -48,7 +48,7 @@ CASES = [
     (jobs.coerce_float, feed.COERCE_FLOAT_SQL),
     (jobs.coerce_int, feed.COERCE_INT_SQL),
     (jobs.clip_lower_job, feed.CLIP_LOWER_SQL),
-    (jobs.denormalize, scaling.DENORMALIZE_SQL),
+    (jobs.denormalize, features.DENORMALIZE_SQL),
 ]
 
 
