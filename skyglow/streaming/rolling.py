@@ -106,26 +106,29 @@ def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10)
         new["us"] = new["created_at"].astype("datetime64[us]").astype("int64")
         new["fetched"] = new["fetched_at"].astype("datetime64[us]").astype("int64")
         new = new.sort_values(["fetched", "entry_id"], kind="stable")
-        known = set(held["entry_id"].tolist())
-        late_rows, accepted = [], []
-        current = max_us
-        for row in new.itertuples(index=False):
-            if row.entry_id in known:
-                continue
-            if current is not None and row.us < current - late_us:
-                late_rows.append(row)
-                continue
-            known.add(row.entry_id)
-            accepted.append(row)
-            current = row.us if current is None else max(current, row.us)
-        if accepted:
-            add = pd.DataFrame({"entry_id": [r.entry_id for r in accepted], "us": [r.us for r in accepted],
-                                "temp": [r.temperature_c for r in accepted],
-                                "hum": [r.humidity_pct for r in accepted],
-                                "night": [r.day_night for r in accepted],
-                                "fetched": [r.fetched for r in accepted], "emitted": False,
-                                **{c: [getattr(r, c) for r in accepted] for c in CARRIED}})
+        # Arrival order decides: drop ids already held and repeats in the batch,
+        # then compare each reading with the largest time seen before it.
+        new = new[~new["entry_id"].isin(held["entry_id"])].drop_duplicates("entry_id", keep="first")
+        us_new = new["us"].to_numpy(np.int64)
+        seen = np.maximum.accumulate(us_new) if len(us_new) else us_new
+        before = np.concatenate([[np.iinfo(np.int64).min], seen[:-1]]) if len(us_new) else us_new
+        if max_us is not None:
+            before = np.maximum(before, max_us)
+        late = (before > np.iinfo(np.int64).min) & (us_new < before - late_us)
+        late_new, kept_new = new[late], new[~late]
+        if len(kept_new):
+            add = pd.DataFrame({"entry_id": kept_new["entry_id"].to_numpy(np.int64),
+                                "us": kept_new["us"].to_numpy(np.int64),
+                                "temp": kept_new["temperature_c"].to_numpy(np.float64),
+                                "hum": kept_new["humidity_pct"].to_numpy(np.float64),
+                                "night": kept_new["day_night"].to_numpy(np.float64),
+                                "fetched": kept_new["fetched"].to_numpy(np.int64), "emitted": False,
+                                **{c: kept_new[c].to_numpy(np.float64) for c in CARRIED}})
             held = add if held.empty else pd.concat([held, add], ignore_index=True)
+        current = max_us
+        if len(us_new):
+            top = int(seen[-1])
+            current = top if current is None else max(current, top)
         max_us = current
         held = held.sort_values(["us", "entry_id"], kind="stable").reset_index(drop=True)
         out = []
@@ -146,15 +149,15 @@ def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10)
                 held.loc[sel, "emitted"] = True
             keep = (~held["emitted"].astype(bool)) | (held["us"] >= max_us - late_us - window_us)
             held = held[keep]
-        if late_rows:
+        if len(late_new):
             out.append(pd.DataFrame({
-                "entry_id": [r.entry_id for r in late_rows], "station_id": station,
-                "created_at": pd.to_datetime([r.us for r in late_rows], unit="us"),
-                "temperature_c": [r.temperature_c for r in late_rows],
-                "humidity_pct": [r.humidity_pct for r in late_rows],
-                "day_night": pd.array([r.day_night for r in late_rows], dtype="Int32"),
+                "entry_id": late_new["entry_id"].to_numpy(np.int64), "station_id": station,
+                "created_at": pd.to_datetime(late_new["us"].to_numpy(np.int64), unit="us"),
+                "temperature_c": late_new["temperature_c"].to_numpy(np.float64),
+                "humidity_pct": late_new["humidity_pct"].to_numpy(np.float64),
+                "day_night": pd.array(late_new["day_night"].to_numpy(np.float64), dtype="Int32"),
                 "rolling_mean_temperature_c": np.nan, "rolling_mean_humidity_pct": np.nan,
-                **{c: [getattr(r, c) for r in late_rows] for c in CARRIED}, "dropped_late": True}))
+                **{c: late_new[c].to_numpy(np.float64) for c in CARRIED}, "dropped_late": True}))
         state.update((int(max_us) if max_us is not None else None,
                       held["entry_id"].astype("int64").tolist(), held["us"].astype("int64").tolist(),
                       held["temp"].astype(float).tolist(), held["hum"].astype(float).tolist(),
