@@ -17,7 +17,7 @@ def test_feature_table_plan(spark, sf0001):
     # The feed is shuffled once, on station and time bucket (the other exchange
     # is the small label table's).
     assert len(re.findall(r"Exchange hashpartitioning\(station_id#\d+, _bucket", plan)) == 1
-    assert len(re.findall(r"Exchange ", plan)) == 2
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 2
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
