@@ -55,8 +55,13 @@ def score_prepared(spark: SparkSession, prepared_rows: DataFrame, features_table
 
 
 def residuals(scored: DataFrame) -> DataFrame:
-    """reconstruction[i] - features[i] per row and 0-based position."""
-    diff = F.zip_with("reconstruction", "features", lambda r, x: r - x)
+    """reconstruction[i] - features[i] per row and 0-based position.
+
+    Every input position gives a row; it is null where either side is null,
+    including rows the network could not score.
+    """
+    positions = F.sequence(F.lit(0), F.size("features") - 1)
+    diff = F.transform(positions, lambda i: F.col("reconstruction")[i] - F.col("features")[i])
     return scored.select("entry_id", "split", "label",
                          F.posexplode(diff).alias("position", "residual")).withColumn(
         "position", F.col("position").cast("int"))
