@@ -211,3 +211,26 @@ def _denormalize_sql(model_id: str, columns) -> str:
 
 # Reference SQL (DuckDB): features z-scored with the stored scaler of exp-001 and mapped back.
 DENORMALIZE_SQL = _denormalize_sql("exp-001", ("temperature_c", "humidity_pct"))
+
+
+def _histograms_sql(columns, bins: int = 50) -> str:
+    cols = ", ".join(columns)
+    return (
+        FEATURES_CTE + ", long AS (SELECT name AS \"column\", CAST(v AS DOUBLE) AS x FROM (SELECT "
+        + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in columns)
+        + f" FROM features) UNPIVOT (v FOR name IN ({cols}))), "
+        "vals AS (SELECT * FROM long WHERE isfinite(x)), "
+        "rng AS (SELECT \"column\", min(x) AS lo, max(x) AS hi FROM vals GROUP BY 1), "
+        f"binned AS (SELECT v.\"column\", CAST(CASE WHEN r.hi = r.lo THEN 0 ELSE least(floor((v.x - r.lo) / "
+        f"((r.hi - r.lo) / {bins})), {bins - 1}) END AS INTEGER) AS bin FROM vals v JOIN rng r USING (\"column\")), "
+        "counts AS (SELECT \"column\", bin, count(*) AS n FROM binned GROUP BY 1, 2), "
+        f"grid AS (SELECT \"column\", lo, hi, CAST(b AS INTEGER) AS bin FROM rng, range({bins}) t(b)) "
+        f"SELECT g.\"column\", g.bin, g.lo + g.bin * ((g.hi - g.lo) / {bins}) AS lower, "
+        f"CASE WHEN g.bin = {bins - 1} THEN g.hi ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / {bins}) END AS upper, "
+        "CAST(coalesce(c.n, 0) AS BIGINT) AS n FROM grid g LEFT JOIN counts c USING (\"column\", bin)")
+
+
+# Reference SQL: fifty-bin histograms of the numeric feature-table columns.
+COLUMN_HISTOGRAMS_SQL = _histograms_sql(
+    ("filter_557nm", "no_filter", "ir", "aurora_points", "temperature_c", "humidity_pct",
+     "sky_temperature_c", "rolling_mean_temperature_c", "rolling_mean_humidity_pct", "day_night", "label"))

@@ -49,6 +49,7 @@ CASES = [
     (jobs.coerce_int, feed.COERCE_INT_SQL),
     (jobs.clip_lower_job, feed.CLIP_LOWER_SQL),
     (jobs.denormalize, features.DENORMALIZE_SQL),
+    (jobs.column_histograms, features.COLUMN_HISTOGRAMS_SQL),
 ]
 
 
