@@ -1,4 +1,7 @@
-"""Operators on small tables built here, including odd rows, with known results."""
+"""Operators on small tables built here, including odd rows, with known results.
+
+All readings, labels, scores and model weights in this file are made up for the tests.
+"""
 
 import datetime as dt
 import math
