@@ -66,7 +66,12 @@ def ship_package(spark: SparkSession) -> None:
     if key in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = new_work_dir(spark, "pyfiles").removeprefix("file:")
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # The archive is only read by the Spark driver, which ships it to the executors.
+        folder = tempfile.mkdtemp(prefix="skyglow-pyfiles-")
+    else:
+        folder = new_work_dir(spark, "pyfiles").removeprefix("file:")
     archive = os.path.join(folder, "skyglow.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
