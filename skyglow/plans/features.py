@@ -234,3 +234,15 @@ def _histograms_sql(columns, bins: int = 50) -> str:
 COLUMN_HISTOGRAMS_SQL = _histograms_sql(
     ("filter_557nm", "no_filter", "ir", "aurora_points", "temperature_c", "humidity_pct",
      "sky_temperature_c", "rolling_mean_temperature_c", "rolling_mean_humidity_pct", "day_night", "label"))
+
+
+# Reference SQL: split sizes of the labelled night rows from the size formula, and their shares.
+SPLIT_SUMMARY_SQL = (
+    FEATURES_CTE + ", c AS (SELECT count(*) FILTER (WHERE label IS NOT NULL) AS total_before, "
+    "count(*) FILTER (WHERE label IS NOT NULL AND day_night = 1) AS n FROM features), "
+    "t AS (SELECT *, CAST(ceil(CAST(0.1 AS DOUBLE) * n) AS BIGINT) AS n_test FROM c), "
+    "v AS (SELECT *, CAST(ceil(CAST(0.1 AS DOUBLE) / (1 - CAST(0.1 AS DOUBLE)) * (n - n_test)) AS BIGINT) "
+    "AS n_val FROM t) "
+    "SELECT split, CAST(k AS BIGINT) AS n, k / CAST(n AS DOUBLE) AS share, CAST(total_before AS BIGINT) "
+    "AS total_before FROM (SELECT 'train' AS split, n - n_test - n_val AS k, n, total_before FROM v "
+    "UNION ALL SELECT 'val', n_val, n, total_before FROM v UNION ALL SELECT 'test', n_test, n, total_before FROM v)")

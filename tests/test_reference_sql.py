@@ -50,6 +50,7 @@ CASES = [
     (jobs.clip_lower_job, feed.CLIP_LOWER_SQL),
     (jobs.denormalize, features.DENORMALIZE_SQL),
     (jobs.column_histograms, features.COLUMN_HISTOGRAMS_SQL),
+    (jobs.split_summary, features.SPLIT_SUMMARY_SQL),
 ]
 
 
