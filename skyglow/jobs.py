@@ -161,6 +161,12 @@ def scan_experiments(spark: SparkSession, base: str) -> DataFrame:
     return good
 
 
+def training_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per-epoch metric values from the experiments' training-history files."""
+    files = spark.read.parquet(_t(base, "experiment_files"))
+    return experiment_source.training_histories(files)
+
+
 def scan_experiments_report(spark: SparkSession, base: str) -> DataFrame:
     """Metadata files that do not parse."""
     files = spark.read.parquet(_t(base, "experiment_files"))

@@ -63,3 +63,24 @@ def scan_experiments(files: DataFrame, wanted_keys: Sequence[str] | None = None)
     wanted = WANTED_KEYS if wanted_keys is None else T.StructType(
         [WANTED_KEYS[k] for k in wanted_keys])
     return parse_experiments(files, wanted)
+
+
+HISTORY_FILE = "history.json"
+HISTORY_TYPE = T.MapType(T.StringType(), T.ArrayType(T.DoubleType()))
+
+
+def training_histories(files: DataFrame) -> DataFrame:
+    """Per-epoch values of every metric in the experiments' training-history files.
+
+    A history file holds one JSON object mapping a metric name to its values
+    by epoch. The experiment is the folder holding the file. One row per
+    experiment, metric and epoch (0-based); files that do not parse give none.
+    """
+    hist = files.filter(F.col("file_path").endswith("/" + HISTORY_FILE) | (F.col("file_path") == HISTORY_FILE))
+    parsed = hist.select(
+        F.regexp_extract("file_path", r"([^/]+)/" + HISTORY_FILE.replace(".", r"\.") + "$", 1).alias("experiment"),
+        "file_path", F.from_json("content", HISTORY_TYPE).alias("_h"))
+    metrics = parsed.select("experiment", "file_path", F.explode("_h").alias("metric", "_values"))
+    return metrics.select("experiment", "file_path", "metric",
+                          F.posexplode("_values").alias("epoch", "value")).withColumn(
+        "epoch", F.col("epoch").cast("int"))

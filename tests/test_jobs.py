@@ -33,7 +33,7 @@ FAST_JOBS = [
     "reconstruction_mse", "residual_histograms", "anomaly_roc", "latent_moments", "loss_and_metric",
     "model_cost_counts", "calibrate_ranges", "quantize_int8", "dequantize", "predict_int8",
     "scan_experiments", "scan_experiments_report", "write_processed", "read_processed",
-    "read_processed_parquet", "split_store", "prediction_store", "prepare_datasets",
+    "read_processed_parquet", "split_store", "prediction_store", "prepare_datasets", "training_history",
 ]
 
 

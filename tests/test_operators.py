@@ -282,3 +282,16 @@ def test_validate_and_drop_errors(spark):
         cleaning.validate_and_drop(df)
     with pytest.raises(ValueError, match="aurora_points"):
         cleaning.validate_and_drop(df.drop("aurora_points"))
+
+
+def test_training_histories(spark):
+    from skyglow.sources.experiments import training_histories
+    # Made-up history files.
+    files = spark.createDataFrame([
+        ("runs/a/exp-1/history.json", '{"loss": [0.5, 0.25], "accuracy": [0.6, 0.7]}'),
+        ("runs/a/exp-2/history.json", '{"loss": [0.9'),
+        ("runs/a/exp-1/meta_data.json", '{"loss": "mse"}'),
+    ], "file_path string, content string")
+    rows = sorted((r["experiment"], r["metric"], r["epoch"], r["value"]) for r in training_histories(files).collect())
+    assert rows == [("exp-1", "accuracy", 0, 0.6), ("exp-1", "accuracy", 1, 0.7),
+                    ("exp-1", "loss", 0, 0.5), ("exp-1", "loss", 1, 0.25)]
