@@ -281,8 +281,10 @@ def denormalize(spark: SparkSession, base: str, model_id: str = CLASSIFIER) -> D
 
 def rolling_mean(spark: SparkSession, base: str) -> DataFrame:
     """Per-station 20-minute trailing means of temperature and humidity."""
-    r = cleaning.clean_readings(readings(spark, base))
-    return timeseries.rolling_mean(r).select("entry_id", "station_id", "created_at",
+    # Copies are removed inside the window's partitions: one shuffle of the feed.
+    typed = feed.type_feed(feed.read_feed_text(spark, _t(base, "sensor_feed")), keep_fetched=True)
+    r = cleaning.clean_readings(typed.filter(F.col("created_at").isNotNull()))
+    return timeseries.rolling_mean(r, dedupe_order="fetched_at").select("entry_id", "station_id", "created_at",
                                              "rolling_mean_temperature_c", "rolling_mean_humidity_pct")
 
 
