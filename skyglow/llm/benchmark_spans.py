@@ -141,15 +141,17 @@ def with_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_t
     """Packed documents with the passages that they share with the benchmark.
 
     Columns: ``row`` (the input columns), ``text``, ``n_words``, ``begins`` and
-    ``ends`` (word ranges, end exclusive), ``n_hit`` (words in them) and
-    ``items`` (sorted ids of the items they come from). A passage is a run of
+    ``ends`` (word ranges, end exclusive), ``n_hit`` (words in them), ``items``
+    (sorted ids of the items they come from) and ``cut`` (the text without the
+    passages if they contaminate the document, else null). A passage is a run of
     ``window`` words of an item, or all of a shorter item. Null texts and items
     have no words; items without id have the id "".
     """
     spark = docs.sparkSession
     start(spark)
     returns = StructType([StructField("n_words", LongType()), StructField("begins", ArrayType(IntegerType())),
-                          StructField("ends", ArrayType(IntegerType())), StructField("items", ArrayType(StringType()))])
+                          StructField("ends", ArrayType(IntegerType())), StructField("items", ArrayType(StringType())),
+                          StructField("n_hit", LongType()), StructField("cut", StringType())])
 
     def matcher(block: list[tuple[str, bytes]]):
         shared = spark.sparkContext.broadcast(([i for i, _ in block],
@@ -162,8 +164,10 @@ def with_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_t
                 words = words_of(value)
                 spans, found = automaton.spans(words)
                 spans = _merged(spans + list(zip(begins or [], ends or []))) if begins else spans
+                n_hit = sum(b - a for a, b in spans)
                 return (len(words), [a for a, _ in spans], [b for _, b in spans],
-                        sorted({ids[k] for k in found} | set(items or [])))
+                        sorted({ids[k] for k in found} | set(items or [])), n_hit,
+                        without_spans(value, spans) if contaminates(n_hit, len(words)) else None)
             return match
         return text_function(make, returns)
 
@@ -171,8 +175,7 @@ def with_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_t
     rows = packed(docs, text).withColumn("out", first(F.col(text)))
     rows = reduce(lambda df, f: df.withColumn("out", f(F.col(text), F.col("out.begins"), F.col("out.ends"),
                                                        F.col("out.items"))), more, rows)
-    hit = F.aggregate(F.zip_with("begins", "ends", lambda a, b: b - a), F.lit(0), lambda n, x: n + x)
-    return rows.select("row", F.col(text).alias("text"), "out.*").withColumn("n_hit", hit.cast("long"))
+    return rows.select("row", F.col(text).alias("text"), "out.*")
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -185,29 +188,25 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def contaminated():
-    """Copied passages make up a twentieth of the document or more."""
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+def contaminates(n_hit, n_words):
+    """Whether copied passages make up a twentieth of a document or more; takes numbers or columns."""
+    return (n_hit > 0) & (20 * n_hit >= n_words)
+
+
+def without_spans(text: bytes, spans: list[tuple[int, int]]) -> str:
+    """The text without the given word ranges; what stands between their words goes with them."""
+    at = [m.span() for m in WORD.finditer(text)]
+    parts, last = [], 0
+    for a, b in spans:
+        parts.append(text[last:at[a][0]])
+        last = at[b - 1][1]
+    return b"".join([*parts, text[last:]]).decode("utf-8", "replace")
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """All documents with their columns; contaminated ones lose the passages that they share with the benchmark."""
-    def make():
-        def cut(value: bytes | None, begins: list[int] | None, ends: list[int] | None) -> str | None:
-            if value is None or not begins:
-                return None if value is None else value.decode("utf-8", "replace")
-            at = [m.span() for m in WORD.finditer(value)]
-            parts, last = [], 0
-            for a, b in zip(begins, ends):
-                parts.append(value[last:at[a][0]])
-                last = at[b - 1][1]
-            return b"".join([*parts, value[last:]]).decode("utf-8", "replace")
-        return cut
-
-    rows = with_spans(docs, benchmark, text)
-    cut = text_function(make, StringType())
-    begins = F.when(contaminated(), F.col("begins"))
-    return with_text(rows.withColumn("kept", cut(F.col("text"), begins, F.col("ends"))), docs.columns, text, "kept")
+    rows = with_spans(docs, benchmark, text).withColumn("kept", F.coalesce("cut", "text"))
+    return with_text(rows, docs.columns, text, "kept")
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -215,4 +214,4 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return with_spans(docs, read_table(spark, base, "benchmark")).select(
         "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminates(F.col("n_hit"), F.col("n_words")).alias("contaminated"))

@@ -23,7 +23,9 @@ from skyglow.llm.common import packed, read_table, start, text_function
 #: How byte-level vocabularies of this family cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Distinct words whose encodings a task remembers at one time.
-MAX_WORDS = 300_000
+MAX_WORDS = 150_000
+#: Pairs of tokens whose compatibility a task remembers.
+MAX_PAIRS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -81,7 +83,7 @@ class Vocabulary:
                 limit, a = (step_a, 1), self.made[a][1]
             else:
                 limit, b = (step_b, 2), self.made[b][0]
-        if len(self._stays) > 2_000_000:
+        if len(self._stays) > MAX_PAIRS:
             self._stays.clear()
         self._stays[left, right] = answer
         return answer

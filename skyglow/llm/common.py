@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 from skyglow.session import new_work_dir, ship_package, table_path
 
 #: Rows in one Arrow batch; documents of a few kB then make batches of some MB.
-BATCH_ROWS = 2000
+BATCH_ROWS = 500
 
 
 def start(spark: SparkSession) -> None:

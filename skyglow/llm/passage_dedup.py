@@ -28,7 +28,7 @@ MIN_MAP_BITS, MAX_MAP_BITS = 20, 30
 #: Minimisers with over this share of all repeated ones, and over this count, are frequent: at most 20,000 of them exist.
 FREQUENT_SHARE, FREQUENT_LEAST = 1 / 20_000, 300
 #: Distinct words whose hashes a task remembers at one time.
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 
 
 class WordHashes(dict):

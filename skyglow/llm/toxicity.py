@@ -25,7 +25,7 @@ WINDOW, STRIDE = 24, 12
 ENDS = range(4, 11)
 N_INPUTS, HIDDEN = 5, 8
 #: Distinct words that a task remembers at one time, and windows that are scored together.
-MAX_WORDS, BLOCK = 300_000, 8192
+MAX_WORDS, BLOCK = 150_000, 8192
 #: ASCII characters that are neither letters nor digits separate words.
 SEPARATE = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
