@@ -12,18 +12,20 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from skyglow.llm.common import packed, read_table, start, text_function
+from skyglow.llm.common import packed, read_table, start, utf8
 
 #: How byte-level vocabularies of this family cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Distinct words whose encodings a task remembers at one time.
-MAX_WORDS = 150_000
+MAX_WORDS = 300_000
 #: Pairs of tokens whose compatibility a task remembers.
 MAX_PAIRS = 200_000
 
@@ -119,24 +121,30 @@ class Encoder:
         special = sorted((t.decode() for t in vocabulary.special), key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian 32-bit numbers; special tokens in the text get their own ids."""
-        if self.special is None or not self.special.search(text):
-            return self._plain(text)
-        return b"".join([array("I", [self.vocabulary.special[part.encode()]]).tobytes() if k % 2 else self._plain(part)
-                         for k, part in enumerate(self.special.split(text))])
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Each text's token ids as little-endian 32-bit numbers; special tokens in a text get their own ids.
 
-    def _plain(self, text: str) -> bytes:
-        words, known = WORDS.findall(text), self.known
-        new = {w for w in words if w not in known}
+        All new words of the texts go through one trie.
+        """
+        found, known = [self._words(t) for t in texts], self.known
+        new = {w for words in found for w in words if w not in known}
         if new:
             if len(known) + len(new) > MAX_WORDS:
                 known.clear()
-                new = set(words)
+                new = {w for words in found for w in words}
             by_bytes = {w.encode("utf-8", "replace"): w for w in new}
+            for text, token in self.vocabulary.special.items():
+                if word := by_bytes.pop(text, None):
+                    known[word] = array("I", [token]).tobytes()
             for raw, tokens in self.vocabulary.encode_words(list(by_bytes)).items():
                 known[by_bytes[raw]] = tokens
-        return b"".join(map(known.__getitem__, words))
+        return [b"".join(map(known.__getitem__, words)) for words in found]
+
+    def _words(self, text: str) -> list[str]:
+        """The text cut into words; special tokens stay whole."""
+        if self.special is None or not self.special.search(text):
+            return WORDS.findall(text)
+        return [w for k, part in enumerate(self.special.split(text)) for w in ([part] if k % 2 else WORDS.findall(part))]
 
     def decode(self, tokens: bytes) -> str:
         """The text of the tokens, special ones included."""
@@ -154,17 +162,19 @@ def tokenized(docs: DataFrame, vocabulary_file: str, text: str = "text") -> Data
     with open(vocabulary_file, encoding="utf-8") as file:
         content = spark.sparkContext.broadcast(file.read())
 
-    def make():
-        encoder = Encoder(Vocabulary(content.value))
-
-        def both(value: bytes | None) -> tuple:
-            tokens = encoder.encode((value or b"").decode("utf-8", "replace"))
-            return len(tokens) // 4, tokens, encoder.decode(tokens)
-        return both
-
     returns = StructType([StructField("n_tokens", LongType()), StructField("tokens", BinaryType()),
                           StructField("decoded", StringType())])
-    return packed(docs, text).withColumn("out", text_function(make, returns)(F.col(text))).select("row", "out.*")
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(Vocabulary(content.value))
+        for column in batches:
+            tokens = encoder.encode_all([(t or b"").decode("utf-8", "replace") for t in utf8(column)])
+            columns = [pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(tokens, pa.binary()),
+                       pa.array(map(encoder.decode, tokens), pa.string())]
+            yield pa.StructArray.from_arrays(columns, returns.names)
+
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return packed(docs, text).withColumn("out", F.arrow_udf(encode, returns)(F.col(text))).select("row", "out.*")
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:

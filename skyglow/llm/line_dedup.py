@@ -19,8 +19,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skyglow.llm.common import packed, read_table, start, text_function, utf8, with_text
 
-#: Bits of each filter (64 MB). Past some hundred million different lines more of them are shuffled; results stay exact.
-FILTER_BITS = 29
+#: Bits of each filter (16 MB). Past some ten million different lines more of them are shuffled; results stay exact.
+FILTER_BITS = 27
 #: Each filter is merged in this many parts.
 PART_BITS = 8
 #: A shared line has at least this many characters and stands in at least so many documents.
