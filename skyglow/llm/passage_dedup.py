@@ -28,7 +28,7 @@ MIN_MAP_BITS, MAX_MAP_BITS = 20, 30
 #: Minimisers with over this share of all repeated ones, and over this count, are frequent: at most 20,000 of them exist.
 FREQUENT_SHARE, FREQUENT_LEAST = 1 / 20_000, 300
 #: Distinct words whose hashes a task remembers at one time.
-MAX_WORDS = 300_000
+MAX_WORDS = 100_000
 
 
 class WordHashes(dict):
@@ -202,21 +202,22 @@ def _repeated(table: pa.Table, hashes: WordHashes, window: int) -> pa.RecordBatc
     buckets, ids = table.column("bucket").to_numpy(), table.column("id").to_numpy()
     first = table.column("first").to_numpy()
     places, spans = table.column("places").to_pylist(), table.column("spans").to_pylist()
-    keys, rows, starts = [], [], []
-    for row, words in enumerate(table.column("words").to_pylist()):
-        if words is not None:
-            found = sequence_hashes(hashes.of(words.split(b" ")), window)
-            keys.append(found)
-            rows.append(np.full(len(found), row))
-            starts.append(np.arange(len(found)) + first[row])
-        elif places[row] is not None:
-            # The bucket is the window's own hash; nothing else is in it.
-            keys.append(np.zeros(1, np.uint64))
-            rows.append(np.array([row]))
-            starts.append(np.array([-1]))
+    # A parcel with places has its window's own hash as bucket; nothing else is in there.
+    single = np.flatnonzero([x is not None for x in places])
+    keys, rows, starts = np.zeros(len(single), np.uint64), single, np.full(len(single), -1)
+    strings = table.column("words").to_pylist()
+    sent = np.flatnonzero([x is not None for x in strings])
+    if len(sent):
+        # All strings are hashed as one; windows that reach into the next string are left out.
+        n_words = np.array([strings[k].count(b" ") + 1 for k in sent])
+        found = sequence_hashes(hashes.of(b" ".join([strings[k] for k in sent]).split(b" ")), window)
+        within = np.arange(n_words.sum()) - np.repeat(np.cumsum(n_words) - n_words, n_words)
+        whole = np.flatnonzero(within <= np.repeat(n_words, n_words) - window)
+        row = np.repeat(sent, n_words)[whole]
+        keys, rows = np.concatenate([keys, found[whole]]), np.concatenate([rows, row])
+        starts = np.concatenate([starts, within[whole] + first[row]])
     out = [(int(ids[row]), x) for row, x in enumerate(spans) if x is not None]
-    if keys:
-        keys, rows, starts = map(np.concatenate, (keys, rows, starts))
+    if len(keys):
         order = np.lexsort((ids[rows], keys, buckets[rows]))
         keys, rows, starts = keys[order], rows[order], starts[order]
         at = buckets[rows]

@@ -23,16 +23,22 @@ from skyglow.llm.common import labelled_sample, packed, read_table, stored
 SPACE = " \t\n\x0b\f\r"
 #: Statistics the rules may test, as shares that do not depend on the length of a text.
 FEATURES = {
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "marks_per_word": F.col("n_marks") / F.col("n_words"),
-    "upper_share": F.col("n_upper") / F.col("word_chars"),
-    "mean_word_chars": F.col("word_chars") / F.col("n_words"),
-    "repeated_share": F.col("n_repeat_words") / F.col("n_words"),
-    "distinct_share": F.col("n_distinct_words") / F.col("n_words"),
-    "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
+    "symbols_per_word": "n_symbols / n_words",
+    "marks_per_word": "n_marks / n_words",
+    "upper_share": "n_upper / word_chars",
+    "mean_word_chars": "word_chars / n_words",
+    "repeated_share": "n_repeat_words / n_words",
+    "distinct_share": "n_distinct_words / n_words",
+    "dup_line_share": "n_dup_lines / n_lines",
 }
 
 
+def _value(feature: str) -> Column:
+    """The value of a feature; 0 for a text without words."""
+    above, below = FEATURES[feature].split(" / ")
+    return F.coalesce(F.try_divide(F.col(above).cast("double"), F.col(below).cast("double")), F.lit(0.0))
+
+
 def _word(words: str, i: Column) -> Column:
     return F.get(F.col(words), i)
 
@@ -96,7 +102,7 @@ class Literal:
         return (cell[self.feature] > self.step) == self.above
 
     def on_values(self) -> Column:
-        value = F.coalesce(FEATURES[self.feature], F.lit(0.0))
+        value = _value(self.feature)
         return value > self.cut if self.above else value <= self.cut
 
     def __str__(self) -> str:
@@ -135,7 +141,7 @@ def learn(sample: DataFrame, n_cuts: int = 24, max_rules: int = 10, max_literals
     0. An empty sample, or one with a single label, gives no rules.
     """
     values = sample.select("label", (F.pmod(F.xxhash64("doc_id", "n_words"), F.lit(3)) > 0).alias("growing"),
-                           *[F.coalesce(x, F.lit(0.0)).alias(name) for name, x in FEATURES.items()])
+                           *[_value(x).alias(x) for x in FEATURES])
     values = stored(values, "quality-sample")
     shares = [k / n_cuts for k in range(1, n_cuts)] + [0.98, 0.99, 0.995]
     found = values.groupBy("label").agg(*[F.percentile_approx(x, shares, 2000).alias(x) for x in FEATURES]).collect()
