@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reading-time layouts found in the feed: with an offset or 'Z', and naive
-# text, which is meant as UTC (the session zone).
-TIME_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd HH:mm:ss.SSSSSS",
-)
+# A full date and a time of day; Spark would also read shorter text, such as a year alone.
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}"
 
 # A plain decimal or exponent number, or an infinity, after trimming spaces.
 # Spark would also accept '1d' or '2f' as doubles, so the text is checked first.
@@ -24,12 +17,13 @@ INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
 def parse_instant(text: Column | str) -> Column:
     """Reading-time text as a UTC instant; unreadable text gives null.
 
-    Text with an offset is that instant, 'Z' is UTC and naive text is read in
-    the session zone, which the library keeps at UTC. Impossible dates give
-    null rather than an error.
+    All ISO 8601 layouts with a full date are read, with or without seconds
+    and fractions. Text with an offset is that instant, 'Z' is UTC and naive
+    text is read in the session zone, which the library keeps at UTC.
+    Impossible dates give null rather than an error.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in TIME_FORMATS])
+    return F.when(t.rlike(DATE_TIME_PATTERN), F.try_to_timestamp(t))
 
 
 def to_double(text: Column | str) -> Column:

@@ -19,7 +19,7 @@ from skyglow.operators import quantization, timeseries
 from skyglow.plans import features as feature_plan
 from skyglow.plans import scoring as scoring_plan
 from skyglow.schema import DEFAULT_FEATURES, LIGHT_COUNTS, MEASUREMENTS, NUMERIC_FEATURE_COLUMNS
-from skyglow.session import checkpoint_root, new_work_dir, table_path
+from skyglow.session import new_work_dir, table_path
 from skyglow.sources import experiments as experiment_source
 from skyglow.sources import feed, store
 
@@ -45,22 +45,32 @@ def _memo(spark: SparkSession, key: tuple, build):
     return _cache[full]
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as Parquet in a new shared work folder, so that later plans read only the columns and rows they need."""
+    path = new_work_dir(df.sparkSession, "shared") + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _version(spark: SparkSession, base: str) -> tuple:
+    """Row counts of the tables behind the feature table, read from file footers; they change when a table grows."""
+    return tuple(spark.read.parquet(_t(base, t)).count() for t in ("sensor_feed", "sensor_labels"))
+
+
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """The feature table of a folder of tables, persisted once per session."""
+    """The feature table of a folder of tables, built once per session and again after a table has grown."""
     def build():
-        checkpoint_root(spark)
         fb = feature_plan.build_features(spark, _t(base, "sensor_feed"), _t(base, "sensor_labels"))
-        # Written once to the shared checkpoint folder; later plans start from it.
-        return fb.features.checkpoint()
-    return _memo(spark, ("features", base), build)
+        return _stored(fb.features)
+    return _memo(spark, ("features", base, *_version(spark, base)), build)
 
 
 def prepared(spark: SparkSession, base: str) -> feature_plan.PreparedData:
     """Prepared model input (splits, z-scored features, scaler), once per session."""
     def build():
         return feature_plan.prepare_datasets(feature_table(spark, base),
-                                             materialize=lambda df: df.checkpoint())
-    return _memo(spark, ("prepared", base), build)
+                                             materialize=_stored)
+    return _memo(spark, ("prepared", base, *_version(spark, base)), build)
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
@@ -459,7 +469,8 @@ def tpr_at_nearest_cut(spark: SparkSession, base: str) -> DataFrame:
     keys = ["experiment_id"]
     val = s.filter(F.col("split") == "val")
     test = s.filter(F.col("split") == "test")
-    cuts = evaluation.cut_at_fpr(evaluation.roc_points(val, keys), keys, FPR_LIMIT)
+    found = evaluation.cut_at_fpr(evaluation.roc_points(val, keys), keys, FPR_LIMIT)
+    cuts = s.select(*keys).distinct().join(found, keys, "left")
     return evaluation.nearest_threshold_tpr(evaluation.roc_points(test, keys), cuts, keys)
 
 
@@ -554,9 +565,9 @@ def score_experiment(spark: SparkSession, base: str, model_id: str = AUTOENCODER
 
 def _scored(spark, base, model_id):
     p = prepared(spark, base)
-    return _memo(spark, ("scored", base, model_id), lambda: scoring_plan.score_prepared(
+    return _memo(spark, ("scored", base, model_id, *_version(spark, base)), lambda: _stored(scoring_plan.score_prepared(
         spark, p.rows, feature_table(spark, base), _layers(spark, base), _scalers(spark, base),
-        model_id, assigned=p.assigned).checkpoint())
+        model_id, assigned=p.assigned)))
 
 
 def residuals(spark: SparkSession, base: str, model_id: str = AUTOENCODER) -> DataFrame:

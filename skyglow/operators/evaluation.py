@@ -227,7 +227,7 @@ def nearest_threshold_tpr(points: DataFrame, cuts: DataFrame, keys: Sequence[str
     """
     keys = list(keys)
     finite = points.filter(F.col("threshold") != F.lit(INF))
-    j = finite.join(cuts.select(*keys, "cut"), keys)
+    j = finite.join(cuts.select(*keys, "cut").where(F.col("cut").isNotNull()), keys)
     dist = F.struct(F.abs(F.col("threshold") - F.col("cut")).alias("d"), (-F.col("threshold")).alias("t"))
     best = j.groupBy(*keys).agg(F.min_by(F.struct("threshold", "tpr"), dist).alias("_b"))
     out = cuts.select(*keys, "cut").join(best, keys, "left")
@@ -293,7 +293,10 @@ def evaluate_holdout(df: DataFrame, keys: Sequence[str] = ("experiment_id",),
     out = out.select(*keys, rate("tn", neg).alias("tn_rate"), rate("fp", neg).alias("fp_rate"),
                      rate("fn", pos).alias("fn_rate"), rate("tp", pos).alias("tp_rate"),
                      "precision", "recall", "f1")
+    # Groups without usable test rows have zero denominators only; an infinite cut predicts no positive.
     return (cuts.join(auc, keys, "left").join(near, keys, "left").join(out, keys, "left")
+            .withColumn("tpr_at_fpr", F.when(F.col("cut") == F.lit(INF), F.lit(0.0)).otherwise(F.col("tpr_at_fpr")))
+            .fillna(0.0, ["precision", "recall", "f1"])
             .select(*keys, "cut", "roc_auc", "tpr_at_fpr", "tn_rate", "fp_rate", "fn_rate",
                     "tp_rate", "precision", "recall", "f1"))
 
@@ -434,10 +437,10 @@ EVALUATE_HOLDOUT_SQL = (
     "FROM t JOIN cuts USING (experiment_id) GROUP BY 1), "
     "m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, "
     "coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall FROM counts) "
-    "SELECT c.experiment_id, c.cut, a.auc AS roc_auc, n.tpr AS tpr_at_fpr, "
+    "SELECT c.experiment_id, c.cut, a.auc AS roc_auc, CASE WHEN isinf(c.cut) THEN 0.0 ELSE n.tpr END AS tpr_at_fpr, "
     "m.tn / nullif(m.tn + m.fp, 0) AS tn_rate, m.fp / nullif(m.tn + m.fp, 0) AS fp_rate, "
     "m.fn / nullif(m.fn + m.tp, 0) AS fn_rate, m.tp / nullif(m.fn + m.tp, 0) AS tp_rate, "
-    "m.precision, m.recall, coalesce(2 * m.precision * m.recall / nullif(m.precision + m.recall, 0), 0.0) "
+    "coalesce(m.precision, 0.0) AS precision, coalesce(m.recall, 0.0) AS recall, coalesce(2 * m.precision * m.recall / nullif(m.precision + m.recall, 0), 0.0) "
     "AS f1 FROM cuts c LEFT JOIN troc_auc a USING (experiment_id) LEFT JOIN nearest n "
     "USING (experiment_id) LEFT JOIN m USING (experiment_id)")
 

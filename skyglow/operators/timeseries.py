@@ -20,8 +20,6 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
-# Resolution at which rolling sums are exact (see ``rolling_mean``).
-SUM_RESOLUTION = 1e-6
 # Time buckets of the per-station windows. Two hours keep one bucket of even
 # the busiest station small, while a 20-minute window copies at most a sixth
 # of the readings into the next bucket.
@@ -36,8 +34,7 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
                  keys: Sequence[str] = ("station_id",), time_col: str = "created_at",
                  id_col: str = "entry_id", window_minutes: float = 20,
                  bucket_us: int = WINDOW_BUCKET_US, prefix: str = "rolling_mean_",
-                 min_periods: int = 1, dedupe_order: str | None = None,
-                 resolution: float | None = SUM_RESOLUTION) -> DataFrame:
+                 min_periods: int = 1, dedupe_order: str | None = None) -> DataFrame:
     """Trailing mean of each column over the window ``(t - w, t]`` per series.
 
     Only finite, non-null values count. A reading at the same instant counts
@@ -49,15 +46,10 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
     With ``dedupe_order`` the input may hold copies of a reading (same id,
     series and time); the first by that column is kept. Copies land in the
     same partition as the window, so this costs no extra shuffle.
-
-    With ``resolution`` values are summed exactly as whole multiples of it
-    (64-bit integers) and divided once, so the mean does not depend on the
-    order of summation, the partitioning or the engine; the feed's readings
-    carry far fewer decimals than the default 1e-6. ``None`` sums doubles.
     """
     w = int(round(window_minutes * MICROS_PER_MINUTE))
-    if w > bucket_us:
-        raise ValueError("the window must not be longer than a bucket")
+    # Buckets at least as long as the window keep a reading in two of them at most.
+    bucket_us = max(bucket_us, w)
     keys = list(keys)
     us = _us(time_col)
     staged = (df.withColumn("_us", us)
@@ -65,12 +57,8 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
               .withColumn("_bucket", F.explode(F.sequence(
                   F.col("_home"),
                   F.floor((F.col("_us") + F.lit(w - 1)) / F.lit(bucket_us)).cast("long")))))
-    scale = None if resolution is None else float(round(1 / resolution))
     for c in columns:
-        v = finite_or_null(F.col(c).cast("double"))
-        if scale is not None:
-            v = F.round(v * F.lit(scale), 0).cast("long")
-        staged = staged.withColumn(f"_v_{c}", v)
+        staged = staged.withColumn(f"_v_{c}", finite_or_null(F.col(c).cast("double")))
     staged = staged.repartition(*keys, "_bucket")
     if dedupe_order is not None:
         first = Window.partitionBy(*keys, "_bucket", id_col).orderBy(dedupe_order)
@@ -82,15 +70,10 @@ def rolling_mean(df: DataFrame, columns: Sequence[str] = ("temperature_c", "humi
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in columns:
         v = F.col(f"_v_{c}")
-        zero = F.lit(0) if scale is not None else F.lit(0.0)
-        total = (F.coalesce(F.sum(v).over(earlier), zero)
-                 + F.coalesce(F.sum(v).over(same_instant), zero))
+        total = (F.coalesce(F.sum(v).over(earlier), F.lit(0.0))
+                 + F.coalesce(F.sum(v).over(same_instant), F.lit(0.0)))
         n = F.count(v).over(earlier) + F.count(v).over(same_instant)
-        if scale is None:
-            mean = total / n
-        else:
-            mean = total.cast("double") / (n.cast("double") * F.lit(scale))
-        staged = staged.withColumn(f"{prefix}{c}", F.when(n >= F.lit(max(min_periods, 1)), mean))
+        staged = staged.withColumn(f"{prefix}{c}", F.when(n >= F.lit(max(min_periods, 1)), total / n))
     drop = ["_us", "_home", "_bucket"] + [f"_v_{c}" for c in columns]
     return staged.filter(F.col("_bucket") == F.col("_home")).drop(*drop)
 
@@ -180,15 +163,14 @@ def _sql():
 
 
 _MEAN_SQL = ("CAST(coalesce(sum({v}) OVER earlier, 0) + coalesce(sum({v}) OVER same_instant, 0) AS DOUBLE) "
-             "/ (CAST(nullif(count({v}) OVER earlier + count({v}) OVER same_instant, 0) AS DOUBLE) "
-             "* 1000000.0)")
-# Reference SQL fragment: a finite value as a whole number of micro-units.
-_MICRO_SQL = "CAST(round(CASE WHEN isfinite({c}) THEN {c} END * 1000000.0) AS BIGINT)"
+             "/ (CAST(nullif(count({v}) OVER earlier + count({v}) OVER same_instant, 0) AS DOUBLE))")
+# Reference SQL fragment: finite values only.
+_FINITE_SQL = "CASE WHEN isfinite({c}) THEN {c} END"
 
 # Reference SQL (DuckDB): per-station 20-minute trailing means over distinct readings.
 ROLLING_MEAN_SQL = (
-    _sql() + ", v AS (SELECT *, " + _MICRO_SQL.format(c="temperature_c") + " AS _vt, "
-    + _MICRO_SQL.format(c="humidity_pct") + " AS _vh FROM readings) "
+    _sql() + ", v AS (SELECT *, " + _FINITE_SQL.format(c="temperature_c") + " AS _vt, "
+    + _FINITE_SQL.format(c="humidity_pct") + " AS _vh FROM readings) "
     "SELECT entry_id, station_id, created_at, " + _MEAN_SQL.format(v="_vt") + " AS rolling_mean_temperature_c, "
     + _MEAN_SQL.format(v="_vh") + " AS rolling_mean_humidity_pct FROM v "
     "WINDOW earlier AS (PARTITION BY station_id ORDER BY created_at RANGE BETWEEN "

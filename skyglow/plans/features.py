@@ -138,7 +138,7 @@ def rebuild_days(spark: SparkSession, feed_path: str, labels_path: str, table_pa
 
 
 def _feature_table_sql() -> str:
-    from skyglow.operators.timeseries import _MEAN_SQL, _MICRO_SQL
+    from skyglow.operators.timeseries import _MEAN_SQL, _FINITE_SQL
     from skyglow.sources.feed import READINGS_CTE
     mean = _MEAN_SQL
     return (
@@ -146,8 +146,8 @@ def _feature_table_sql() -> str:
         "clean AS (SELECT entry_id, station_id, created_at, filter_557nm, no_filter, ir, "
         "CASE WHEN aurora_points < 0 THEN 0.0 ELSE aurora_points END AS aurora_points, "
         "temperature_c, humidity_pct, sky_temperature_c, day_night, "
-        + _MICRO_SQL.format(c="temperature_c") + " AS _vt, "
-        + _MICRO_SQL.format(c="humidity_pct") + " AS _vh FROM readings), "
+        + _FINITE_SQL.format(c="temperature_c") + " AS _vt, "
+        + _FINITE_SQL.format(c="humidity_pct") + " AS _vh FROM readings), "
         "rolled AS (SELECT *, " + mean.format(v="_vt") + " AS rolling_mean_temperature_c, "
         + mean.format(v="_vh") + " AS rolling_mean_humidity_pct FROM clean "
         "WINDOW earlier AS (PARTITION BY station_id ORDER BY created_at RANGE BETWEEN "

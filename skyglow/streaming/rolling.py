@@ -32,7 +32,6 @@ from skyglow.sources.feed import type_feed
 
 MICROS_PER_MINUTE = 60_000_000
 # Whole units per 1 of a measurement in the exact rolling sums.
-SCALE = 1_000_000.0
 
 # Other measurements carried through the state for scoring downstream.
 CARRIED = ("filter_557nm", "no_filter", "ir", "sky_temperature_c")
@@ -65,21 +64,20 @@ def _finite(a: np.ndarray) -> np.ndarray:
 def trailing_means(us: np.ndarray, values: np.ndarray, window_us: int) -> np.ndarray:
     """Mean of finite values over (t - w, t] for rows sorted by (time, id), in place order.
 
-    Sums are exact in whole micro-units, as in the batch rolling mean, so both
-    give the same numbers.
+    Each window is summed by itself: a difference of running totals would lose
+    digits after one very large value.
     """
     v = _finite(values)
     ok = ~np.isnan(v)
-    scaled = np.where(ok, v, 0.0) * SCALE
-    micro = (np.sign(scaled) * np.floor(np.abs(scaled) + 0.5)).astype(np.int64)
-    csum = np.concatenate([[0], np.cumsum(micro)])
     ccnt = np.concatenate([[0], np.cumsum(ok)])
     start = np.searchsorted(us, us - window_us, side="right")
     end = np.arange(1, len(us) + 1)
     n = ccnt[end] - ccnt[start]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        return np.where(n > 0, (csum[end] - csum[start]).astype(np.float64)
-                        / (np.maximum(n, 1).astype(np.float64) * SCALE), np.nan)
+    if not len(us):
+        return np.zeros(0)
+    # reduceat sums between each two places; every other sum is a window.
+    total = np.add.reduceat(np.append(np.where(ok, v, 0.0), 0.0), np.stack([start, end], axis=1).ravel())[::2]
+    return np.where(n > 0, total / np.maximum(n, 1), np.nan)
 
 
 def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10):
