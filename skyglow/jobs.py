@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from skyglow.functions.parsing import clip_lower, local_wall_time, parse_instant, to_double
 from skyglow.operators import cleaning, evaluation, labelling, networks, ordering, profiling, scaling
-from skyglow.operators import quantization, timeseries
+from skyglow.operators import quantization, timeseries, training, trees
 from skyglow.plans import features as feature_plan
 from skyglow.plans import scoring as scoring_plan
 from skyglow.schema import DEFAULT_FEATURES, LIGHT_COUNTS, MEASUREMENTS, NUMERIC_FEATURE_COLUMNS
-from skyglow.session import new_work_dir, table_path
+from skyglow.session import new_work_dir, stored, table_path
 from skyglow.sources import experiments as experiment_source
 from skyglow.sources import feed, store
 
@@ -46,10 +46,7 @@ def _memo(spark: SparkSession, key: tuple, build):
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` as Parquet in a new shared work folder, so that later plans read only the columns and rows they need."""
-    path = new_work_dir(df.sparkSession, "shared") + "/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored(df, "shared")
 
 
 def _version(spark: SparkSession, base: str) -> tuple:
@@ -98,6 +95,13 @@ def read_raw_csv(spark: SparkSession, base: str) -> DataFrame:
         "entry_id", "station_id", "created_at", *MEASUREMENTS, "day_night")
 
 
+def unreadable_times(spark: SparkSession, base: str) -> DataFrame:
+    """Feed rows and those whose reading time cannot be read, per station."""
+    raw = feed.read_raw(spark, _t(base, "sensor_feed"))
+    return raw.groupBy("station_id").agg(F.count("*").alias("n_rows"),
+                                         F.count_if(F.col("created_at").isNull()).alias("n_unreadable"))
+
+
 def read_labels(spark: SparkSession, base: str) -> DataFrame:
     """The label table as given, instants as UTC."""
     return feed.read_labels(spark, _t(base, "sensor_labels"))
@@ -475,9 +479,10 @@ def tpr_at_nearest_cut(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
-    """Test AUC per experiment from 16,384 score bins, with exact bounds."""
-    test = _scored_rows(spark, base).filter(F.col("split") == "test")
-    return evaluation.approx_auc(test, ["experiment_id"])
+    """Test AUC per experiment from at most 800 score buckets, with bounds on the exact value."""
+    scored = _scored_rows(spark, base)
+    found = evaluation.approx_auc(scored.filter(F.col("split") == "test"), ["experiment_id"])
+    return scored.select("experiment_id").distinct().join(found, "experiment_id", "left")
 
 
 # --- labelling ------------------------------------------------------------------------------
@@ -552,6 +557,14 @@ def reconstruct(spark: SparkSession, base: str, model_id: str = AUTOENCODER) ->
     return out.select("entry_id", "reconstruction")
 
 
+def decode(spark: SparkSession, base: str, model_id: str = AUTOENCODER) -> DataFrame:
+    """Latent vectors of every feature row decoded on their own, without the rows they came from."""
+    net = networks.load_network(_layers(spark, base), model_id)
+    decoder = networks.Network(model_id, {"encoder": net.layers("decoder")})
+    latent = encode(spark, base, model_id).select("entry_id", F.col("latent").alias("features"))
+    return networks.score_network(latent, decoder, ["latent"]).select("entry_id", F.col("latent").alias("reconstruction"))
+
+
 def score_experiment(spark: SparkSession, base: str, model_id: str = AUTOENCODER) -> DataFrame:
     """Every prepared row scored with one stored network; predictions written."""
     p = prepared(spark, base)
@@ -701,33 +714,50 @@ def rebuild_feature_days(spark: SparkSession, base: str, cutoff_quantile: float
 
 # --- model fitting ----------------------------------------------------------------------------
 
+def _stored_trees(spark: SparkSession, base: str) -> str:
+    """Folder of the boosted trees fitted on this data, once per session."""
+    def build():
+        path = new_work_dir(spark, "trees")
+        trees.train_gbt(prepared(spark, base).rows, path, FPR_LIMIT)
+        return path
+    return _memo(spark, ("trees", base, *_version(spark, base)), build)
+
+
 def train_gbt(spark: SparkSession, base: str) -> DataFrame:
-    """Boosted trees on labelled night features; holdout metrics with the cut from validation."""
-    from skyglow.operators import trees
-    return trees.train_and_evaluate(prepared(spark, base).rows, FPR_LIMIT)
+    """Boosted trees on labelled night features: holdout metrics, and the folder that holds the model."""
+    path = _stored_trees(spark, base)
+    model, _ = trees.load_gbt(spark, path)
+    return trees.evaluate_gbt(model, prepared(spark, base).rows, FPR_LIMIT).withColumn("model_path", F.lit(path))
+
 
+def predict_gbt(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Every feature row scored by stored trees: probability, and class at the validation cut.
 
-def predict_gbt(spark: SparkSession, base: str) -> DataFrame:
-    """Test rows scored by the boosted trees: probability and class at the validation cut."""
-    from skyglow.operators import trees
-    return trees.predict_holdout(prepared(spark, base).rows, FPR_LIMIT)
+    Without ``model_path`` the trees that ``train_gbt`` fits on this data are used.
+    The class is null where validation gave no cut.
+    """
+    model, cut = trees.load_gbt(spark, model_path or _stored_trees(spark, base))
+    stats = scaling.scaler_to_dict(prepared(spark, base).scaler)
+    rows = feature_table(spark, base).select("entry_id", "label",
+                                             scaling.zscore_array(stats, DEFAULT_FEATURES).alias("features"))
+    cut_value = F.lit(cut).cast("double")
+    return trees.predict_gbt(model, rows).select(
+        "entry_id", "label", "score", F.when(cut_value.isNotNull(), evaluation.predicted("score", cut_value)).alias("predicted"),
+        cut_value.alias("cut"))
 
 
-def train_autoencoder(spark: SparkSession, base: str, epochs: int = 4) -> DataFrame:
-    """Fit an autoencoder to unlabelled night rows; the result is the epoch history."""
-    from skyglow.operators import training
-    return training.train_job(spark, prepared(spark, base).rows, "autoencoder", epochs=epochs)
+def train_autoencoder(spark: SparkSession, base: str, checkpoint_dir: str | None = None) -> DataFrame:
+    """Fit an autoencoder to unlabelled night rows; returns the history and where the model is stored."""
+    return training.train_job(spark, prepared(spark, base).rows, "autoencoder", checkpoint_dir=checkpoint_dir)
 
 
-def train_classifier(spark: SparkSession, base: str, epochs: int = 4) -> DataFrame:
-    """Fit a weighted classifier to labelled night rows; the result is the epoch history."""
-    from skyglow.operators import training
-    return training.train_job(spark, prepared(spark, base).rows, "classifier", epochs=epochs)
+def train_classifier(spark: SparkSession, base: str, checkpoint_dir: str | None = None) -> DataFrame:
+    """Fit a weighted classifier to labelled night rows; returns the history and where the model is stored."""
+    return training.train_job(spark, prepared(spark, base).rows, "classifier", checkpoint_dir=checkpoint_dir)
 
 
-def transfer_finetune(spark: SparkSession, base: str, epochs: int = 3) -> DataFrame:
+def transfer_finetune(spark: SparkSession, base: str, checkpoint_dir: str | None = None) -> DataFrame:
     """Classifier from a stored autoencoder's encoder: frozen, then fine-tuned."""
-    from skyglow.operators import training
     pre = networks.load_network(_layers(spark, base), AUTOENCODER)
-    return training.train_job(spark, prepared(spark, base).rows, "classifier", epochs=epochs,
-                              pretrained=pre)
+    return training.train_job(spark, prepared(spark, base).rows, "classifier", pretrained=pre,
+                              checkpoint_dir=checkpoint_dir)

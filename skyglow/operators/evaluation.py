@@ -301,25 +301,39 @@ def evaluate_holdout(df: DataFrame, keys: Sequence[str] = ("experiment_id",),
                     "tp_rate", "precision", "recall", "f1"))
 
 
-def approx_auc(df: DataFrame, keys: Sequence[str] = ("experiment_id",), bins: int = 16384,
-               score: str = "score", label: str = "label") -> DataFrame:
-    """AUC from a fixed number of equal-width score bins, with exact bounds.
-
-    Pairs in different bins are ordered exactly. Pairs inside one bin whose
-    scores are all equal tie exactly (half each); other within-bin pairs are
-    unknown, counted 0 for the lower bound, 1 for the upper and half for the
-    estimate. Only ``groups x bins`` rows leave the partial aggregate.
+#: Score buckets of the approximate AUC lie between so many quantiles of the positive scores, searched in blocks.
+AUC_STEPS, AUC_BLOCK = 400, 20
+
+
+def _quantile_bucket(score: str, cuts: str) -> Column:
+    """Bucket of a score among ascending cuts: even between two cuts, odd when the score equals one."""
+    s = F.col(score)
+    heads = F.filter(F.col(cuts), lambda c, i: (i % AUC_BLOCK == 0) & (c < s))
+    block = F.greatest(F.size(heads) - 1, F.lit(0)) * AUC_BLOCK
+    below = block + F.size(F.filter(F.slice(cuts, block + 1, F.lit(AUC_BLOCK)), lambda c: c < s))
+    return F.coalesce(2 * below + F.coalesce((F.get(cuts, below) == s).cast("int"), F.lit(0)), F.lit(0))
+
+
+def approx_auc(df: DataFrame, keys: Sequence[str] = ("experiment_id",), score: str = "score",
+               label: str = "label") -> DataFrame:
+    """AUC from at most 800 score buckets per group, with bounds that hold the exact AUC.
+
+    Buckets are cut at quantiles of the positive scores, and each cut value is a
+    bucket of its own. Pairs in different buckets are ordered exactly, and pairs
+    of equal scores tie. Other pairs inside one bucket are unknown: counted 0
+    for the lower bound, 1 for the upper and half for the estimate. A bucket
+    between two cuts holds about 1/400 of the positives, so the bounds are less
+    than 0.004 apart however uneven the scores are.
     """
     keys = list(keys)
     if not keys:
-        return approx_auc(df.withColumn("_all", F.lit(0)), ["_all"], bins, score, label).drop("_all")
+        return approx_auc(df.withColumn("_all", F.lit(0)), ["_all"], score, label).drop("_all")
     rows = _clean(df, score, label)
-    rng = rows.groupBy(*keys).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    staged = rows.join(rng, keys)
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(bins - 1))) \
-        .otherwise(F.lit(0)).cast("int")
-    hist = staged.groupBy(*keys, b.alias("_bin")).agg(
+    steps = [i / AUC_STEPS for i in range(1, AUC_STEPS)]
+    cuts = rows.groupBy(*keys).agg(F.percentile_approx(
+        F.when(F.col(label) == 1, F.col(score)), steps, 25 * AUC_STEPS).alias("_cuts"))
+    staged = rows.join(cuts, keys).withColumn("_bin", _quantile_bucket(score, "_cuts"))
+    hist = staged.groupBy(*keys, "_bin").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"),
         (F.min(score) == F.max(score)).alias("_tied"))
     run = running_totals(hist, keys, "_bin", ["pos"], descending=True)
@@ -330,13 +344,12 @@ def approx_auc(df: DataFrame, keys: Sequence[str] = ("experiment_id",), bins: in
         F.sum(F.when(F.col("_tied"), within)).alias("_half"),
         F.sum(F.when(~F.col("_tied"), within)).alias("_open"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    pairs = F.col("_p") * F.col("_n")
+    pairs = F.col("_p").cast("double") * F.col("_n")
     sure = F.col("_sure") + F.coalesce(F.col("_half"), F.lit(0.0)) / 2
     open_ = F.coalesce(F.col("_open"), F.lit(0.0))
-    return agg.select(*keys,
-                      F.try_divide(sure + open_ / 2, pairs.cast("double")).alias("auc_estimate"),
-                      F.try_divide(sure, pairs.cast("double")).alias("auc_low"),
-                      F.try_divide(sure + open_, pairs.cast("double")).alias("auc_high"))
+    return agg.select(*keys, F.try_divide(sure + open_ / 2, pairs).alias("auc_estimate"),
+                      F.try_divide(sure, pairs).alias("auc_low"),
+                      F.try_divide(sure + open_, pairs).alias("auc_high"))
 
 
 # --- reference SQL (DuckDB, tables as views) -----------------------------------------

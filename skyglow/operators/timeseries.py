@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyglow.functions.parsing import finite_or_null
+from skyglow.operators.evaluation import running_totals
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -106,27 +107,20 @@ def exact_median(values: DataFrame, keys: Sequence[str], value_col: str,
     """Exact median of a column per group, without holding a group in memory.
 
     Values are first counted per (group, value), a partial aggregate; a
-    running count over the distinct values then finds the one or two middle
-    values. With an even count the median is the mean of the two middle ones.
+    running count over ranges of the distinct values, each in a task of its
+    own, then finds the one or two middle values. With an even count the median is the mean of the two middle ones.
     """
     keys = list(keys)
     freq = (values.filter(F.col(value_col).isNotNull())
             .groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c")))
-    order = Window.partitionBy(*keys).orderBy(value_col)
-    whole = Window.partitionBy(*keys)
-    ranked = (freq.withColumn("_hi", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_n", F.sum("_c").over(whole))
-              .withColumn("_lo", F.col("_hi") - F.col("_c")))
-    # 0-based middle ranks; a value covers ranks [_lo, _hi).
-    lo_rank = F.floor((F.col("_n") - 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2)
+    size = freq.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    ranked = running_totals(freq, keys, value_col, ["_c"], descending=False).join(size, keys)
 
-    def covers(rank: Column) -> Column:
-        return (F.col("_lo") <= rank) & (rank < F.col("_hi"))
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("cum__c") > rank, F.col(value_col)))
 
-    return (ranked.groupBy(*keys).agg(
-        ((F.max(F.when(covers(lo_rank), F.col(value_col)))
-          + F.max(F.when(covers(hi_rank), F.col(value_col)))) / 2).alias(out)))
+    middle = value_at(F.floor((F.col("_n") - 1) / 2)) + value_at(F.floor(F.col("_n") / 2))
+    return ranked.groupBy(*keys).agg((middle / 2).alias(out))
 
 
 def gap_stats(df: DataFrame, keys: Sequence[str] = ("station_id",),
@@ -140,18 +134,11 @@ def gap_stats(df: DataFrame, keys: Sequence[str] = ("station_id",),
     keys = list(keys)
     gaps = time_deltas(df, keys, time_col, id_col).filter(F.col("delta_s").isNotNull())
     d = F.col("delta_s")
-    sums = gaps.groupBy(*keys).agg(
+    stats = gaps.groupBy(*keys).agg(
         F.count(d).alias("n_gaps"), F.min(d).alias("min_s"), F.max(d).alias("max_s"),
-        F.sum(d).alias("_s1"), F.sum(d * d).alias("_s2"),
+        F.avg(d).alias("mean_s"), F.stddev_samp(d).alias("std_s"),
         *([F.percentile_approx(d, 0.5, approx_accuracy).alias("approx_median_s")]
           if approx_accuracy else []))
-    # Mean and sample std from the first two power sums: gaps of whole seconds
-    # sum exactly, so the result does not depend on partitioning.
-    n = F.col("n_gaps").cast("double")
-    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1)
-    stats = (sums.withColumn("mean_s", F.col("_s1") / n)
-             .withColumn("std_s", F.when(F.col("n_gaps") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))))
-             .drop("_s1", "_s2"))
     if approx_accuracy:
         return stats
     return stats.join(exact_median(gaps, keys, "delta_s", "median_s"), keys)
@@ -187,8 +174,7 @@ TIME_DELTAS_SQL = _DELTAS_CTE + " SELECT * FROM deltas"
 
 # Reference SQL: per-station gap statistics with the exact median.
 GAP_STATS_SQL = (_DELTAS_CTE + ", m AS (SELECT station_id, count(delta_s) AS n_gaps, "
-                 "min(delta_s) AS min_s, max(delta_s) AS max_s, sum(delta_s) AS s1, "
-                 "sum(delta_s * delta_s) AS s2, quantile_cont(delta_s, 0.5) AS median_s FROM deltas "
+                 "min(delta_s) AS min_s, max(delta_s) AS max_s, avg(delta_s) AS mean_s, "
+                 "stddev_samp(delta_s) AS std_s, quantile_cont(delta_s, 0.5) AS median_s FROM deltas "
                  "WHERE delta_s IS NOT NULL GROUP BY station_id) SELECT station_id, n_gaps, min_s, max_s, "
-                 "s1 / CAST(n_gaps AS DOUBLE) AS mean_s, CASE WHEN n_gaps > 1 THEN sqrt(greatest((s2 - s1 * s1 "
-                 "/ CAST(n_gaps AS DOUBLE)) / (CAST(n_gaps AS DOUBLE) - 1), 0.0)) END AS std_s, median_s FROM m")
+                 "mean_s, std_s, median_s FROM m")

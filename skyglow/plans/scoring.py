@@ -4,21 +4,21 @@ of every stored classifier in full precision and 8-bit form."""
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyglow.operators import evaluation, networks, quantization
-from skyglow.operators.scaling import zscore_array
+from skyglow.operators.scaling import fit_scaler, scaler_to_dict, zscore_array
 from skyglow.schema import DEFAULT_FEATURES
-from skyglow.session import ship_package
+from skyglow.session import ship_package, stored
 from skyglow.sources import experiments as experiment_source
 
-# Upper bound on the weights of all models scored in one pass.
+# Upper bound on the weights of the models scored in one pass; more models take more passes.
 MAX_TOTAL_PARAMETERS = 50_000_000
 
 
@@ -67,10 +67,16 @@ def residuals(scored: DataFrame) -> DataFrame:
         "position", F.col("position").cast("int"))
 
 
-def _many_layers(nets: Sequence[networks.Network]) -> None:
-    total = sum(n.parameters() for n in nets)
-    if total > MAX_TOTAL_PARAMETERS:
-        raise ValueError("the models are too large to score in one pass")
+def model_groups(sizes: Sequence[tuple[str, int]], limit: int = MAX_TOTAL_PARAMETERS) -> list[list[str]]:
+    """Model ids in groups whose weights, by (id, parameters), stay below a limit; a larger model is alone."""
+    groups, total = [], limit
+    for model_id, parameters in sizes:
+        total += parameters
+        if total > limit:
+            groups.append([])
+            total = parameters
+        groups[-1].append(model_id)
+    return groups
 
 
 def calibrate_many(rows: DataFrame, nets: Sequence[networks.Network], stats: dict) -> DataFrame:
@@ -79,7 +85,6 @@ def calibrate_many(rows: DataFrame, nets: Sequence[networks.Network], stats: dic
     ``rows`` has a raw ``features`` array; each model z-scores it with its own
     scaler. Returns (model_id, tensor, lo, hi, scale, zero_point).
     """
-    _many_layers(nets)
     plans = []
     for n in nets:
         m, s = _mean_std(stats[n.model_id])
@@ -137,7 +142,6 @@ def score_many(rows: DataFrame, nets: Sequence[networks.Network], stats: dict,
     score a probability (the 8-bit logit is dequantized and passed through
     the sigmoid).
     """
-    _many_layers(nets)
     plans = []
     for n in nets:
         m, s = _mean_std(stats[n.model_id])
@@ -172,41 +176,61 @@ def score_many(rows: DataFrame, nets: Sequence[networks.Network], stats: dict,
     return rows.select(*keep, "features").mapInArrow(score, schema)
 
 
+def _scored_group(ids: Sequence[str], raw: DataFrame, layers: DataFrame, stats: dict) -> DataFrame:
+    """Validation and test rows scored by some models, float and 8-bit, with ranges from the training rows."""
+    by_model: dict[str, list] = {}
+    for r in layers.filter(F.col("model_id").isin(list(ids))).collect():
+        by_model.setdefault(r["model_id"], []).append(r)
+    nets = [networks.network_from_rows(i, by_model[i]) for i in ids]
+    ranges: dict[str, dict[int, tuple[float, int]]] = {}
+    for r in calibrate_many(raw.filter(F.col("split") == "train"), nets, stats).collect():
+        ranges.setdefault(r["model_id"], {})[r["tensor"]] = (r["scale"], r["zero_point"])
+    complete = {n.model_id: ranges[n.model_id] for n in nets
+                if len(ranges.get(n.model_id, ())) == len(n.layers("encoder", "head")) + 1}
+    return score_many(raw.filter(F.col("split").isin("val", "test")), nets, stats, complete)
+
+
 def compare_models(spark: SparkSession, assigned: DataFrame, layers: DataFrame, scalers: DataFrame,
                    experiment_files: DataFrame, limit: float = 1e-4) -> DataFrame:
     """Holdout metrics of every stored classifier, float and 8-bit, beside its costs.
 
-    One pass calibrates all models on the training rows, one pass scores the
-    validation and test rows with every model and variant, and the holdout
+    One pass calibrates a group of models on the training rows, one pass scores
+    the validation and test rows with each model and variant, and the holdout
     evaluation runs with keys (model_id, variant). ``assigned`` is the feature
-    table with each row's split. Costs come from the layer
-    shapes and the model's metadata from its experiment file.
+    table with each row's split. A feature that a model's scaler lacks is
+    scaled by its training rows. A model that cannot be scored, because a
+    stored std is zero or null, has null metrics and the ``reason``. Costs come
+    from the layer shapes and the model's metadata from its experiment file.
     """
-    kinds = networks.model_kinds(layers).filter(F.col("kind") == "classifier")
-    ids = [r["model_id"] for r in kinds.orderBy("model_id").collect()]
-    layer_rows = layers.filter(F.col("model_id").isin(ids)).collect()
-    by_model: dict[str, list] = {}
-    for r in layer_rows:
-        by_model.setdefault(r["model_id"], []).append(r)
-    nets = [networks.network_from_rows(i, by_model[i]) for i in ids]
-    stats = {i: {} for i in ids}
-    for r in scalers.filter(F.col("model_id").isin(ids)).dropDuplicates(["model_id", "feature"]).collect():
+    kinds = networks.model_kinds(layers).filter(F.col("kind") == "classifier").select("model_id")
+    layers = layers.join(kinds, "model_id", "left_semi")
+    costs = networks.layer_cost_counts(layers)
+    sizes = [(r["model_id"], r["parameters"]) for r in costs.orderBy("model_id").collect()]
+    fitted = scaler_to_dict(fit_scaler(assigned.filter(F.col("split") == "train"), DEFAULT_FEATURES))
+    stats = {i: dict(fitted) for i, _ in sizes}
+    for r in scalers.join(kinds, "model_id", "left_semi").dropDuplicates(["model_id", "feature"]).collect():
         stats[r["model_id"]][r["feature"]] = (r["mean"], r["std"])
+    variants = []
+    for i, _ in sizes:
+        bad = [c for c in DEFAULT_FEATURES if stats[i][c][0] is None or not stats[i][c][1]]
+        reason = f"no usable scale for {', '.join(bad)}" if bad else None
+        variants += [(i, variant, reason) for variant in ("float", "int8")]
+    usable = {i for i, _, reason in variants if reason is None}
+    wanted = spark.createDataFrame(variants, "model_id string, variant string, reason string")
     raw = assigned.select("entry_id", "split", "label",
                           F.array(*[F.col(c).cast("double") for c in DEFAULT_FEATURES]).alias("features"))
-    cal = calibrate_many(raw.filter(F.col("split") == "train"), nets, stats).collect()
-    ranges: dict[str, dict[int, tuple[float, int]]] = {}
-    for r in cal:
-        ranges.setdefault(r["model_id"], {})[r["tensor"]] = (r["scale"], r["zero_point"])
-    complete = {i: v for i, v in ranges.items() if len(v) == len(by_model[i]) + 1}
-    # The scores feed several aggregates; keep one copy instead of rescoring for each.
-    scored = score_many(raw.filter(F.col("split").isin("val", "test")), nets, stats, complete).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    metrics = evaluation.evaluate_holdout(scored, ["model_id", "variant"], limit=limit)
-    costs = networks.layer_cost_counts(layers.filter(F.col("model_id").isin(ids)))
+    results = []
+    for ids in model_groups([s for s in sizes if s[0] in usable]):
+        # The scores feed several aggregates; keep one copy instead of rescoring for each.
+        scored = stored(_scored_group(ids, raw, layers, stats), "model-scores")
+        results.append(evaluation.evaluate_holdout(scored, ["model_id", "variant"], limit=limit))
     meta, _ = experiment_source.scan_experiments(experiment_files, ["model_name", "model_type", "activation"])
     meta = meta.select(F.col("model_name").alias("model_id"), "model_type", "activation").dropDuplicates(["model_id"])
-    return (metrics.join(costs, "model_id", "left").join(meta, "model_id", "left")
-            .select("model_id", "variant", "model_type", "activation", "cut", "roc_auc", "tpr_at_fpr",
-                    "precision", "recall", "f1", "tn_rate", "fp_rate", "fn_rate", "tp_rate",
-                    "multiplications", "additions", "macs", "parameters"))
+    metrics = ["cut", "roc_auc", "tpr_at_fpr", "precision", "recall", "f1", "tn_rate", "fp_rate", "fn_rate", "tp_rate"]
+    if results:
+        wanted = wanted.join(reduce(DataFrame.unionByName, results), ["model_id", "variant"], "left")
+    else:
+        wanted = wanted.withColumns({c: F.lit(None).cast("double") for c in metrics})
+    return (wanted.join(costs, "model_id", "left").join(meta, "model_id", "left")
+            .select("model_id", "variant", "model_type", "activation", *metrics,
+                    "multiplications", "additions", "macs", "parameters", "reason"))

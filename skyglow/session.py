@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Instants are stored and compared in UTC; local wall time is a derived column.
 SESSION_TIME_ZONE = "UTC"
@@ -45,6 +45,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as Parquet in a new shared work folder, so that later plans read only the columns and rows they need."""
+    path = new_work_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

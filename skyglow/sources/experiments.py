@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 METADATA_FILE = "meta_data.json"
 
-# Wanted keys and their types; cut_threshold is read as text first because
-# it may be a number, the string "infinity" or the bare token Infinity.
+# Wanted keys and their types. cut_threshold may be a number, the string
+# "infinity" or the bare token Infinity.
 WANTED_KEYS = T.StructType([
     T.StructField("model_name", T.StringType()),
     T.StructField("model_type", T.StringType()),
@@ -22,7 +22,7 @@ WANTED_KEYS = T.StructType([
     T.StructField("precision", T.DoubleType()),
     T.StructField("recall", T.DoubleType()),
     T.StructField("f1_score", T.DoubleType()),
-    T.StructField("cut_threshold", T.StringType()),
+    T.StructField("cut_threshold", T.DoubleType()),
 ])
 
 
@@ -41,19 +41,23 @@ def parse_experiments(files: DataFrame, wanted: T.StructType = WANTED_KEYS) -> t
     report of (file_path, reason).
     """
     meta = files.filter(F.col("file_path").endswith(METADATA_FILE))
-    schema = T.StructType(list(wanted.fields) + [T.StructField("_corrupt", T.StringType())])
-    opts = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
-            "allowNonNumericNumbers": "true"}
-    parsed = meta.select("file_path", F.from_json("content", schema, opts).alias("_j"))
-    # A file parses when it is one JSON object with nothing after it.
-    ok = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-    cols = []
-    for f in wanted.fields:
-        c = F.col(f"_j.{f.name}")
+    # Values are read as text and cast one by one: a value of another type is null and spoils no other key.
+    # As the only element of an array, the object may have no text after it.
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in wanted.fields]))
+    parsed = meta.select("file_path", F.from_json(
+        F.concat(F.lit("["), "content", F.lit("]")), as_text, {"allowNonNumericNumbers": "true"}).alias("_j"))
+    ok = F.coalesce((F.size("_j") == 1) & F.col("_j")[0].isNotNull(), F.lit(False))
+
+    def typed(f: T.StructField):
+        text = F.col("_j")[0][f.name]
+        if isinstance(f.dataType, T.IntegerType):
+            number = text.try_cast("double")
+            return F.when(number == F.floor(number), number).try_cast("int").alias(f.name)
         if f.name == "cut_threshold":
-            c = F.trim(F.regexp_replace(c, '"', "")).try_cast("double")
-        cols.append(c.alias(f.name))
-    good = parsed.filter(ok).select("file_path", *cols)
+            text = F.trim(F.regexp_replace(text, '"', ""))
+        return text.try_cast(f.dataType).alias(f.name)
+
+    good = parsed.filter(ok).select("file_path", *[typed(f) for f in wanted.fields])
     bad = parsed.filter(~ok).select("file_path", F.lit("does not parse as one JSON object").alias("reason"))
     return good, bad
 

@@ -6,8 +6,8 @@ station holds the largest reading time seen so far, the readings not yet
 emitted and the last few minutes of emitted ones as context:
 
 - a reading more than ``lateness`` behind the station's largest time is
-  dropped and reported as late; a repeated entry_id still held is ignored,
-  and an older re-export (its id no longer held) is late like any other;
+  dropped and flagged, with its distance; a repeated entry_id still held is
+  ignored, and ``late_readings`` leaves out older re-exports of kept readings;
 - a buffered reading is emitted once it lies more than ``lateness`` behind the
   largest time, because no reading that could still change its window can be
   accepted any more;
@@ -31,8 +31,6 @@ from skyglow.session import ensure_utc, ship_package
 from skyglow.sources.feed import type_feed
 
 MICROS_PER_MINUTE = 60_000_000
-# Whole units per 1 of a measurement in the exact rolling sums.
-
 # Other measurements carried through the state for scoring downstream.
 CARRIED = ("filter_557nm", "no_filter", "ir", "sky_temperature_c")
 
@@ -42,7 +40,7 @@ STATE_SCHEMA = ("max_us long, ids array<long>, us array<long>, temp array<double
 OUTPUT_SCHEMA = ("entry_id long, station_id string, created_at timestamp, temperature_c double, "
                  "humidity_pct double, day_night int, rolling_mean_temperature_c double, "
                  "rolling_mean_humidity_pct double, "
-                 + ", ".join(f"{c} double" for c in CARRIED) + ", dropped_late boolean")
+                 + ", ".join(f"{c} double" for c in CARRIED) + ", dropped_late boolean, behind_s double")
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -114,6 +112,7 @@ def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10)
             before = np.maximum(before, max_us)
         late = (before > np.iinfo(np.int64).min) & (us_new < before - late_us)
         late_new, kept_new = new[late], new[~late]
+        behind_s = (before[late] - us_new[late]) / 1e6
         if len(kept_new):
             add = pd.DataFrame({"entry_id": kept_new["entry_id"].to_numpy(np.int64),
                                 "us": kept_new["us"].to_numpy(np.int64),
@@ -143,7 +142,8 @@ def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10)
                     "temperature_c": held["temp"][sel], "humidity_pct": held["hum"][sel],
                     "day_night": held["night"][sel].astype("Int32"),
                     "rolling_mean_temperature_c": mt[sel], "rolling_mean_humidity_pct": mh[sel],
-                    **{c: held[c][sel].astype(float) for c in CARRIED}, "dropped_late": False}))
+                    **{c: held[c][sel].astype(float) for c in CARRIED}, "dropped_late": False,
+                    "behind_s": np.nan}))
                 held.loc[sel, "emitted"] = True
             keep = (~held["emitted"].astype(bool)) | (held["us"] >= max_us - late_us - window_us)
             held = held[keep]
@@ -155,7 +155,8 @@ def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10)
                 "humidity_pct": late_new["humidity_pct"].to_numpy(np.float64),
                 "day_night": pd.array(late_new["day_night"].to_numpy(np.float64), dtype="Int32"),
                 "rolling_mean_temperature_c": np.nan, "rolling_mean_humidity_pct": np.nan,
-                **{c: late_new[c].to_numpy(np.float64) for c in CARRIED}, "dropped_late": True}))
+                **{c: late_new[c].to_numpy(np.float64) for c in CARRIED}, "dropped_late": True,
+                "behind_s": behind_s}))
         state.update((int(max_us) if max_us is not None else None,
                       held["entry_id"].astype("int64").tolist(), held["us"].astype("int64").tolist(),
                       held["temp"].astype(float).tolist(), held["hum"].astype(float).tolist(),
@@ -188,15 +189,9 @@ def start_to_table(stream: DataFrame, sink_dir: str, checkpoint_dir: str, availa
     return writer.start()
 
 
-def run_until_done(stream: DataFrame, sink_dir: str, checkpoint_dir: str, timeout_s: int = 600) -> None:
+def run_until_done(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
     """Process everything available now, then stop (a later run resumes from the checkpoint)."""
-    q = start_to_table(stream, sink_dir, checkpoint_dir)
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError("the stream did not finish in time")
-    if q.exception() is not None:
-        raise q.exception()
+    start_to_table(stream, sink_dir, checkpoint_dir).awaitTermination()
 
 
 def alerts_stream(rolled: DataFrame, score_fn, cut: float) -> DataFrame:
@@ -209,9 +204,17 @@ def alerts_stream(rolled: DataFrame, score_fn, cut: float) -> DataFrame:
 
 def kept_readings(sink: DataFrame) -> DataFrame:
     """The emitted readings of a rolling-means sink."""
-    return sink.filter(~F.col("dropped_late")).drop("dropped_late")
+    return sink.filter(~F.col("dropped_late")).drop("dropped_late", "behind_s")
+
 
+def late_readings(sink: DataFrame) -> DataFrame:
+    """Readings dropped as too late per station and UTC date, and how far behind the furthest came.
 
-def late_count(sink: DataFrame) -> DataFrame:
-    """Readings dropped as too late, per station."""
-    return sink.filter(F.col("dropped_late")).groupBy("station_id").agg(F.count(F.lit(1)).alias("late"))
+    A reading counts once, at its first arrival; re-exports of kept readings do not count.
+    """
+    kept = sink.filter(~F.col("dropped_late")).select("entry_id")
+    # The station's largest time only grows, so the first arrival is the one least far behind.
+    late = (sink.filter("dropped_late").join(kept, "entry_id", "left_anti")
+            .groupBy("entry_id", "station_id").agg(F.min_by(F.struct("created_at", "behind_s"), "behind_s").alias("first")))
+    return (late.groupBy("station_id", F.to_date("first.created_at").alias("date"))
+            .agg(F.count("*").alias("n_late"), F.max("first.behind_s").alias("max_behind_s")))

@@ -66,3 +66,48 @@ def test_features_follow_a_grown_feed(spark, sf0001, tmp_path):
     before = jobs.feature_table(spark, str(tmp_path)).count()
     feed.where("entry_id % 2 = 1").write.mode("append").parquet(path)
     assert jobs.feature_table(spark, str(tmp_path)).count() > before
+
+
+def test_approximate_auc_keeps_its_bounds_on_uneven_scores(spark):
+    from skyglow.operators import evaluation
+    # 2,000 small scores and one large one, then many ties.
+    uneven = [("uneven", i / 1e6, int(i % 3 == 0)) for i in range(2000)] + [("uneven", 1e6, 0)]
+    ties = [("ties", float(i % 4), int(i % 5 < i % 4)) for i in range(1000)]
+    one_class = [("one class", 0.5, 0)]
+    df = spark.createDataFrame(uneven + ties + one_class, "experiment_id string, score double, label int")
+    exact = {r["experiment_id"]: r["auc"] for r in evaluation.roc_auc(df, ["experiment_id"]).collect()}
+    found = {r["experiment_id"]: r for r in evaluation.approx_auc(df).collect()}
+    assert found["one class"]["auc_estimate"] is None
+    for name in ("uneven", "ties"):
+        r = found[name]
+        assert r["auc_low"] - 1e-12 <= exact[name] <= r["auc_high"] + 1e-12
+        assert r["auc_high"] - r["auc_low"] <= 0.004 and abs(r["auc_estimate"] - exact[name]) <= 0.002
+
+
+def test_gap_spread_of_large_and_nearly_equal_gaps(spark):
+    import datetime as dt
+
+    from skyglow.operators import timeseries
+    start, day = dt.datetime(2024, 1, 1), dt.timedelta(days=1)
+    times = [start, start + day, start + 2 * day + dt.timedelta(microseconds=100), start + 3 * day]
+    df = spark.createDataFrame([(i, "A", t) for i, t in enumerate(times)],
+                               "entry_id long, station_id string, created_at timestamp")
+    r = timeseries.gap_stats(df).first()
+    # Gaps of one day, one day and 100 microseconds, and one day less 100 microseconds.
+    assert abs(r["std_s"] - 1e-4) < 1e-8 and r["median_s"] == 86400.0 and r["n_gaps"] == 3
+
+
+def test_experiment_files_parse_exactly(spark):
+    from skyglow.sources import experiments
+    texts = {"a": '{"latent_size": 8.0, "cut_threshold": Infinity}', "b": '{"roc_auc": "n/a",\n "model_name": "m"}',
+             "c": '{"latent_size": 8} trailing', "d": '{"latent_size": ', "e": '{"cut_threshold": "infinity"}',
+             "f": '{"latent_size": 1}, {"latent_size": 2}', "g": None}
+    files = spark.createDataFrame([(f"{k}/meta_data.json", v) for k, v in texts.items()],
+                                  "file_path string, content string")
+    good, bad = experiments.scan_experiments(files)
+    found = {r["file_path"][0]: r for r in good.collect()}
+    assert sorted(found) == ["a", "b", "e"]
+    assert found["a"]["latent_size"] == 8 and found["a"]["cut_threshold"] == float("inf")
+    assert found["b"]["roc_auc"] is None and found["b"]["model_name"] == "m"
+    assert found["e"]["cut_threshold"] == float("inf")
+    assert sorted(r["file_path"][0] for r in bad.collect()) == ["c", "d", "f", "g"]

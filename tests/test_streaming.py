@@ -38,8 +38,8 @@ def test_stream_matches_batch_and_drops_late(spark, tmp_path):
     rolling.run_until_done(rolling.rolling_means_stream(rolling.read_feed_stream(spark, source)), sink, ckpt)
     out = spark.read.parquet(sink).filter(F.col("entry_id") != -1)
     kept = rolling.kept_readings(out)
-    # The state keeps only recent ids, so a re-export behind the allowance counts as late too.
-    assert rolling.late_count(out).collect()[0]["late"] == 2
+    # Reading 200 (minute 5) comes after minute 70 of its station; the re-export of reading 7 does not count.
+    assert [tuple(r) for r in rolling.late_readings(out).collect()] == [("A", T0.date(), 1, 65 * 60.0)]
     ids = [r["entry_id"] for r in kept.collect()]
     assert len(ids) == len(set(ids)) == 71
     batch = spark.createDataFrame([(e, s, T0 + dt.timedelta(minutes=m), t, 50.0) for e, s, m, _, t in items
