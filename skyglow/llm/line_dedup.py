@@ -23,6 +23,8 @@ from skyglow.llm.common import packed, read_table, start, text_function, utf8, w
 FILTER_BITS = 27
 #: Each filter is merged in this many parts.
 PART_BITS = 8
+#: Rows of one very common line are spread over so many tasks when they meet the document that keeps the line.
+SPREAD = 16
 #: A shared line has at least this many characters and stands in at least so many documents.
 MIN_CHARS, MIN_DOCS = 40, 5
 
@@ -110,7 +112,10 @@ def shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", mi
     found = docs.select(F.col(doc_id).cast("long").alias("id"), text).mapInArrow(suspected, "id long, line binary")
     kept_by = (found.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
                .where((F.col("n") >= min_docs) & F.col("keeper").isNotNull()))
-    lost = found.join(kept_by, "line").where(F.coalesce(F.col("id") < F.col("keeper"), F.lit(True)))
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    kept_by = kept_by.select("line", "keeper", spread.alias("slice"))
+    found = found.withColumn("slice", F.coalesce(F.pmod(F.xxhash64("id"), F.lit(SPREAD)), F.lit(0)).cast("int"))
+    lost = found.join(kept_by, ["line", "slice"]).where(F.coalesce(F.col("id") < F.col("keeper"), F.lit(True)))
     return lost.groupBy("id").agg(F.array_join(F.transform(F.collect_set("line"), F.hex), "").alias("lines"))
 
 
