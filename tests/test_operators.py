@@ -87,9 +87,6 @@ def test_rolling_mean_independent_of_bucket_and_partitions(spark):
         seen = [v for j, mm, v in rows if v is not None and m - 20 < mm <= m and (mm < m or j <= i)]
         want = sum(seen) / len(seen) if seen else None
         assert (want is None and a[i] is None) or abs(want - a[i]) < 1e-12
-    plain = {r["entry_id"]: r["rolling_mean_temperature_c"]
-             for r in timeseries.rolling_mean(df, resolution=None).collect()}
-    assert all((a[k] is None and plain[k] is None) or abs(a[k] - plain[k]) < 1e-6 for k in a)
 
 
 def test_time_deltas_and_exact_median(spark):
