@@ -27,21 +27,11 @@ WINDOW, SEQUENCE, MAX_RUN = 50, 8, 256
 MIN_MAP_BITS, MAX_MAP_BITS = 20, 30
 #: Minimisers with over this share of all repeated ones, and over this count, are frequent: at most 20,000 of them exist.
 FREQUENT_SHARE, FREQUENT_LEAST = 1 / 20_000, 300
-#: Distinct words whose hashes a task remembers at one time.
-MAX_WORDS = 100_000
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed once for each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > MAX_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word. Hashing a short word again costs less than looking it up."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -94,13 +84,12 @@ def _spans(starts: np.ndarray, window: int) -> bytes:
 def repeated_minimisers(docs: DataFrame, text: str, window: int) -> tuple[np.ndarray, int, np.ndarray]:
     """A bit map of the minimisers that occur more than once, its size in bits as a power of two, and the frequent ones."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
             for value in utf8(batch.column(0)):
                 words = (value or b"").split()
                 if len(words) >= window:
-                    keys = minimisers(hashes.of(words), window)
+                    keys = minimisers(word_hashes(words), window)
                     found.append(keys[runs(keys)[0]])
             yield pa.RecordBatch.from_pydict({"key": pa.array(np.concatenate(found).view(np.int64))})
 
@@ -125,7 +114,6 @@ PARCEL = "bucket long, id long, first int, words binary, places binary, spans bi
 
 def _parcels(batches: Iterator[pa.RecordBatch], found, window: int) -> Iterator[pa.RecordBatch]:
     bit_map, bits, frequent = found.value
-    hashes = WordHashes()
     for batch in batches:
         out: list[tuple] = []
         often: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -134,7 +122,7 @@ def _parcels(batches: Iterator[pa.RecordBatch], found, window: int) -> Iterator[
             words = (value or b"").split()
             if len(words) < window or ids[row] is None:
                 continue
-            hashed = hashes.of(words)
+            hashed = word_hashes(words)
             keys = minimisers(hashed, window)
             begin, end = runs(keys)
             run_keys = keys[begin]
@@ -184,7 +172,7 @@ def _windows_of_batch(ids: list[int], window: int, keys: np.ndarray, rows: np.nd
 
 def _sorted_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Word ranges of repeated windows from parcels sorted by bucket; a bucket is never cut between two steps."""
-    hashes, rest = WordHashes(), None
+    rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         if rest is not None:
@@ -193,12 +181,12 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
         rest = table.slice(cut)
         if cut:
-            yield _repeated(table.slice(0, cut), hashes, window)
+            yield _repeated(table.slice(0, cut), window)
     if rest is not None and len(rest):
-        yield _repeated(rest, hashes, window)
+        yield _repeated(rest, window)
 
 
-def _repeated(table: pa.Table, hashes: WordHashes, window: int) -> pa.RecordBatch:
+def _repeated(table: pa.Table, window: int) -> pa.RecordBatch:
     buckets, ids = table.column("bucket").to_numpy(), table.column("id").to_numpy()
     first = table.column("first").to_numpy()
     places, spans = table.column("places").to_pylist(), table.column("spans").to_pylist()
@@ -210,7 +198,7 @@ def _repeated(table: pa.Table, hashes: WordHashes, window: int) -> pa.RecordBatc
     if len(sent):
         # All strings are hashed as one; windows that reach into the next string are left out.
         n_words = np.array([strings[k].count(b" ") + 1 for k in sent])
-        found = sequence_hashes(hashes.of(b" ".join([strings[k] for k in sent]).split(b" ")), window)
+        found = sequence_hashes(word_hashes(b" ".join([strings[k] for k in sent]).split(b" ")), window)
         within = np.arange(n_words.sum()) - np.repeat(np.cumsum(n_words) - n_words, n_words)
         whole = np.flatnonzero(within <= np.repeat(n_words, n_words) - window)
         row = np.repeat(sent, n_words)[whole]
