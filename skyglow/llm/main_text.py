@@ -28,9 +28,16 @@ al como con del el ella en es esta ha la las lo los más no para pero por que se
 SILENT = {"script", "style", "head", "title", "template", "noscript", "iframe", "svg", "select", "textarea", "button", "object"}
 #: Elements around the main text, and those that hold it.
 FRAME, MAIN = {"nav", "footer", "aside", "form", "header", "menu", "dialog"}, {"article", "main"}
-#: Words in a class or id that mark a region beside the main text.
+#: Words in a class, id or role that mark a region outside ``article`` and ``main`` as none of the main text.
 FRAME_NAME = re.compile(r"(?i)(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|"
                         r"newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)($|[\s_-])")
+#: Whole names that mark such a region in any place. Names that a part of the text itself can have, such as header or
+#: notice, are not among them.
+FRAME_NAMES = frozenset("""
+ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot breadcrumb breadcrumbs comment comments comment-list
+comments-area comments-section cookie-banner cookie-notice footer menu nav navbar navigation newsletter popup promo related
+related-articles related-posts share share-buttons sharing sidebar social social-share sponsor sponsored subscribe
+""".split())
 #: Elements that end a block, and those of them that have no end tag.
 BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "dialog", "div", "dl", "dt", "fieldset",
          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav",
@@ -57,8 +64,8 @@ class BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._parts: list[str] = []
         self._link_chars = self._links = 0
-        #: Open elements: name, whether silent, region inside.
-        self._open: list[tuple[str, bool, bool | None]] = [("", False, None)]
+        #: Open elements: name, whether silent, region inside, whether no main text can start inside.
+        self._open: list[tuple[str, bool, bool | None, bool]] = [("", False, None, False)]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -75,15 +82,19 @@ class BlockParser(HTMLParser):
             self._links = 1
         if tag in VOID or tag == "p" or not (tag in BLOCK or tag in SILENT):
             return
-        _, silent, region = self._open[-1]
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        # A header inside an article holds its title; beside that, nothing in a frame region is main text.
-        if region is not False and tag not in ("html", "body"):
-            if tag in MAIN:
-                region = True
-            if (tag in FRAME and not (tag == "header" and region)) or (tag not in MAIN and names and FRAME_NAME.search(names)):
+        _, silent, region, closed = self._open[-1]
+        if not closed and tag in MAIN:
+            region = True
+        elif not closed and tag not in ("html", "body"):
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+            # Inside the main text ids are often made from headings, so they say nothing about the region.
+            whole = " ".join(v for k, v in attrs if k in ("class", "role") and v) if region else names
+            # A header inside an article holds its title.
+            closed = (tag in FRAME and not (tag == "header" and region)) or not FRAME_NAMES.isdisjoint(whole.lower().split())
+            # A name that only contains a frame word can be that of a wrapper around everything; an article may still follow.
+            if closed or (region is None and FRAME_NAME.search(names)):
                 region = False
-        self._open.append((tag, silent or tag in SILENT, region))
+        self._open.append((tag, silent or tag in SILENT, region, closed))
 
     def handle_endtag(self, tag) -> None:
         if tag == "a":

@@ -185,6 +185,17 @@ def test_main_text_rules():
     assert main_text.main_text("") == ""
 
 
+def test_names_inside_an_article_keep_its_text():
+    parts = ["<div class='post-header'><h1>Title</h1></div>", "<section id='related-work'><h2>Related work</h2><p>Earlier.</p></section>",
+             "<section id=comments><p>On comments.</p></section>", "<div class='note notice'>Mind this.</div>",
+             "<div class='Share'>Send it</div>", "<div class='box ad'>Buy it</div>", "<div role=navigation>Next</div>"]
+    want = "Title\nRelated work\nEarlier.\nOn comments.\nMind this."
+    for page in ("<article>{}</article>", "<div class='page nav-fixed' id=header-offset><main>{}</main>Beside</div>"):
+        assert main_text.main_text(page.format("".join(parts))) == want
+    for name in ("class=related", "id=comments"):
+        assert main_text.main_text(f"<div {name}><article>Another text</article></div>") == ""
+
+
 def test_quality_model_learns_single_and_joint_effects():
     rng = np.random.default_rng(1)
     x = rng.random((4000, len(quality_gam.STATISTICS)))
