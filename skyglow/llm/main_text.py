@@ -1,8 +1,9 @@
 """Main text of web pages by two passes of block rules.
 
-The first pass classifies each block of a page by its link density, length and
-density of stop words, and by the page regions it stands in. Short blocks are
-left open; the second pass gives them the label of the nearest decided blocks.
+The first pass takes each block in the article of a page, links included, and
+drops those in its frame. It classifies the others by link density, length and
+density of stop words. Short blocks are left open; the second pass gives them
+the label of the nearest decided blocks.
 """
 
 from __future__ import annotations
@@ -118,10 +119,10 @@ class BlockParser(HTMLParser):
 
 def first_label(block: Block) -> bool | None:
     """Main text (True), not (False), or still open."""
-    if block.region is False or block.link_chars > MAX_LINKS * len(block.text):
+    if block.region is not None:
+        return block.region
+    if block.link_chars > MAX_LINKS * len(block.text):
         return False
-    if block.region:
-        return True
     if len(block.text) < SHORT_CHARS:
         return None
     words = block.text.lower().split()

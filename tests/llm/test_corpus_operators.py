@@ -196,6 +196,12 @@ def test_names_inside_an_article_keep_its_text():
         assert main_text.main_text(f"<div {name}><article>Another text</article></div>") == ""
 
 
+def test_links_in_an_article_are_text():
+    parts = "<h2><a href=a>A linked heading</a></h2><ul><li><a href=b>A linked item</a></ul><p>See <a href=c>the full report</a>"
+    assert main_text.main_text(f"<article>{parts}</article>") == "A linked heading\nA linked item\nSee the full report"
+    assert main_text.main_text(parts) == ""
+
+
 def test_quality_model_learns_single_and_joint_effects():
     rng = np.random.default_rng(1)
     x = rng.random((4000, len(quality_gam.STATISTICS)))
