@@ -27,8 +27,17 @@ PATTERNS = [
 NAMED = "named"
 ORDER = {kind: k for k, kind in enumerate([*(p[0] for p in PATTERNS), NAMED])}
 
-SIGN = re.compile(r":=|=>|[:=]")
-NAME_BEFORE = re.compile(r"""(?a)([A-Za-z_$][\w$.-]*)(?:["'`]|\])*[ \t]*$""")
+#: Signs of assignments; comparisons, matches and ``::`` are none.
+SIGN = re.compile(r"(?<![=!<>:])(?::=|=>|=(?![=~])|:(?!:))")
+NAME_BEFORE = re.compile(r"""(?a)([A-Za-z_$][\w$.-]*)(?:["'`?!\]]|\[\d*\]|\(\d*\))*[ \t]*$""")
+#: Types of texts in common languages.
+TEXT_TYPE = r"(?:string|str|text|n?(?:var)?char2?|any)"
+#: ``name type`` before a sign: any type after ``var``, else one of texts.
+NAME_TYPE = re.compile(rf"""(?ai)(?<![\w$])(?:var[ \t]+([a-z_$][\w$]*)[ \t]+[\w.*\[\]]+|"""
+                       rf"""([a-z_$][\w$]*)[ \t]+(?:(?:as|constant)[ \t]+)?{TEXT_TYPE}(?:\(\w*\))?)[ \t]*$""")
+#: The type in ``name: type =``, once brackets with their content are gone.
+TYPE = re.compile(r"(?a)[ \t]*(?:&[ \t]*(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?[\w.$?*]+(?:(?:::|[ \t]*\|[ \t]*)[\w.$?*]+)*[ \t]*")
+BRACKETS = re.compile(r"\[[^\[\]]*\]|<[^<>]*>|\([^()]*\)")
 VALUE = re.compile(r"""(?a)[ \t]*(?:"((?:\\.|[^"\\\n])*)"|'((?:\\.|[^'\\\n])*)'|`([^`]*)`|([\w$+/=.~-]+))""")
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.)[ \t]*")
 #: Characters before a sign in which its name is looked for.
@@ -56,34 +65,70 @@ def literal_weight(value: str) -> int:
     return (entropy >= 3) + (kinds >= 2) + (len(value) >= 20) - (entropy < 2)
 
 
+def is_type(text: str) -> bool:
+    """Whether the text between a colon and an equals sign can be a type."""
+    count = 1
+    while count:
+        text, count = BRACKETS.subn("", text)
+    return TYPE.fullmatch(text) is not None
+
+
+def literals(text: str, start: int) -> list[tuple[str, int, int, bool]]:
+    """The parts ``(value, start, end, quoted)`` of the value at ``start``, several if joined by +."""
+    parts, value = [], VALUE.match(text, start)
+    while value:
+        k = value.lastindex
+        if k:
+            parts.append((value[k], value.start(k), value.end(k), k < 4))
+        joined = JOIN.match(text, value.end())
+        value = joined and VALUE.match(text, joined.end())
+    return parts
+
+
 def assignments(text: str):
-    """``(name, parts)`` of each assignment in order; a part is ``(value, start, end, quoted)``, several if joined by +."""
+    """``(names, parts, replaces)`` of each assignment in order.
+
+    ``name: type = value`` and ``name type = value`` are one assignment to the
+    name. Where the type could itself be a name, as in ``if debug: token =
+    value``, both count. A bare word after a colon, as in ``if token: return``,
+    may be no value at all and replaces none.
+    """
+    colon = None  # The last assignment by colon and its end, until it is known whether a type follows.
     for sign in SIGN.finditer(text):
-        name = NAME_BEFORE.search(text, max(0, sign.start() - NAME_REACH), sign.start())
-        value = name and VALUE.match(text, sign.end())
-        parts = []
-        while value:
-            k = value.lastindex
-            if k:
-                parts.append((value[k], value.start(k), value.end(k), k < 4))
-            joined = JOIN.match(text, value.end())
-            value = joined and VALUE.match(text, joined.end())
-        if parts:
-            yield name[1], parts
+        start, end = sign.span()
+        reach = max(0, start - NAME_REACH)
+        name, parts = NAME_BEFORE.search(text, reach, start), literals(text, end)
+        names = [name[1]] if name else []
+        if colon and sign[0] == "=" and parts and colon[1] >= reach and is_type(text[colon[1]:start]) and (
+                parts[0][3] or text[start - 1] in " \t" or re.fullmatch(TEXT_TYPE, names[0] if names else "")):
+            names, colon = colon[0][0] + names, None
+        elif sign[0] != ":" and (typed := NAME_TYPE.search(text, reach, start)):
+            names.append(typed[1] or typed[2])
+        if colon and colon[0][1]:
+            yield colon[0]
+        colon = None
+        if names and sign[0] == ":":
+            colon = (names, parts, any(p[3] for p in parts)), end
+        elif names and parts:
+            yield names, parts, True
+    if colon and colon[0][1]:
+        yield colon[0]
 
 
 def named_secrets(text: str, least: int = 4) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name, directly or through constants."""
     constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
     found: set[tuple[int, int]] = set()
-    for name, parts in assignments(text):
+    for names, parts, replaces in assignments(text):
         value, spans = "", []
         for part, a, b, quoted in parts:
-            known = None if quoted else constants.get(part)
+            known = None if quoted or text.startswith("(", b) else constants.get(part)
             value += known[0] if known else part
             spans += known[1] if known else [(a, b)]
-        constants[name] = (value[:10_000], spans[:100])
-        weight = name_weight(name)
+        for name in names:
+            if replaces or name not in constants:
+                constants[name] = (value[:10_000], spans[:100])
+        weight = max(map(name_weight, names))
         if weight >= 2 and weight + literal_weight(value) >= least:
             found.update(spans)
     return sorted(found)

@@ -175,6 +175,29 @@ def test_secrets_follow_constants_to_their_names():
     assert not any("short" in t for _, t in spans)
 
 
+# Made-up credentials.
+@pytest.mark.parametrize("text", [
+    'API_TOKEN: str = "{}"', 'const apiKey: string = "{}";', 'var apiKey string = "{}"', "const apiKey string = `{}`",
+    "var apiKey config.Value = '{}'", 'apiKey?: string | null = "{}"', "const API_KEY: &'static str = \"{}\";",
+    'def f(user: str, api_token: Optional[Dict[str, List[str]]] = "{}"):', "DECLARE @passphrase varchar(50) = '{}'",
+    'Dim passphrase As String = "{}"', 'String apiToken = "{}";', 'char passphrase[] = "{}";', 'if debug: db_passphrase = "{}"',
+    'seed = "{}"\ndef f(passphrase: str=seed): pass',
+    *['seed = "{}"\nif seed ' + sign + ' "": x()\ndb_passphrase = seed' for sign in ("==", "!=", "<=", ">=", "===", "!==")],
+    'seed = "{}"\nif not seed: return\ndb_passphrase = seed'])
+def test_secrets_in_typed_declarations_and_beside_comparisons(text):
+    value = "q8Zt-41xKd_77wPm"
+    full = text.replace("{}", value)
+    assert [full[a:b] for a, b in secret_scan.named_secrets(full)] == [value]
+
+
+# Made-up credentials.
+@pytest.mark.parametrize("text", [
+    'def f(password: str, path="q8Zt-41xKd_77wPm"): pass', 'password: SecretStr = field()', 'if password == "q8Zt-41xKd_77wPm": pass',
+    'seed: str = "q8Zt-41xKd_77wPm"\npassword = str(given)'])
+def test_types_and_other_arguments_are_no_secrets(text):
+    assert secret_scan.named_secrets(text) == []
+
+
 def test_main_text_rules():
     long = "This is the text of the page and it has many of the words that are in use. " * 3
     page = (f"<body><nav><a href=a>Home</a></nav><div class='ad'>Buy it now</div><article><h1>Title &amp; more</h1><p>{long}<p>Short.\n"
