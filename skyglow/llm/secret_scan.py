@@ -42,6 +42,8 @@ VALUE = re.compile(r"""(?a)[ \t]*(?:"((?:\\.|[^"\\\n])*)"|'((?:\\.|[^'\\\n])*)'|
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.)[ \t]*")
 #: Characters before a sign in which its name is looked for.
 NAME_REACH = 200
+#: Characters of a constant's text that are kept for scoring what it is joined into.
+SCORED_CHARS = 10_000
 
 #: Words in a name that mark what is assigned to it as secret, with their weights.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3,
@@ -116,21 +118,34 @@ def assignments(text: str):
 
 
 def named_secrets(text: str, least: int = 4) -> list[tuple[int, int]]:
-    """Spans of the literals that reach a sensitive name, directly or through constants."""
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    """Spans of all literals that reach a sensitive name, directly or through constants.
+
+    A constant refers to the constants it was joined from, so long chains of
+    joins take no more room than the text itself. Only its first
+    ``SCORED_CHARS`` characters count for the score of later values.
+    """
+    constants: dict[str, tuple[str, list]] = {}
     found: set[tuple[int, int]] = set()
+    seen: dict[int, list] = {}
     for names, parts, replaces in assignments(text):
-        value, spans = "", []
+        value, sources = "", []
         for part, a, b, quoted in parts:
             known = None if quoted or text.startswith("(", b) else constants.get(part)
             value += known[0] if known else part
-            spans += known[1] if known else [(a, b)]
+            sources.append(known[1] if known else (a, b))
         for name in names:
             if replaces or name not in constants:
-                constants[name] = (value[:10_000], spans[:100])
+                constants[name] = (value[:SCORED_CHARS], sources)
         weight = max(map(name_weight, names))
         if weight >= 2 and weight + literal_weight(value) >= least:
-            found.update(spans)
+            waiting = [sources]
+            while waiting:
+                source = waiting.pop()
+                if isinstance(source, tuple):
+                    found.add(source)
+                elif id(source) not in seen:
+                    seen[id(source)] = source
+                    waiting += source
     return sorted(found)
 
 

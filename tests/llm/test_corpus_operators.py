@@ -198,6 +198,13 @@ def test_types_and_other_arguments_are_no_secrets(text):
     assert secret_scan.named_secrets(text) == []
 
 
+def test_secrets_joined_from_many_literals():
+    # Made-up credentials.
+    literals = [f'"k{k}Z"' for k in range(150)]
+    text = f"seed = {' + '.join(literals)}\n" + "seed = seed + seed\n" * 100 + "db_passphrase = seed"
+    assert [text[a - 1:b + 1] for a, b in secret_scan.named_secrets(text)] == literals
+
+
 def test_main_text_rules():
     long = "This is the text of the page and it has many of the words that are in use. " * 3
     page = (f"<body><nav><a href=a>Home</a></nav><div class='ad'>Buy it now</div><article><h1>Title &amp; more</h1><p>{long}<p>Short.\n"
