@@ -17,6 +17,7 @@ from skyglow.functions.parsing import clip_lower, local_wall_time, parse_instant
 from skyglow.operators import cleaning, evaluation, labelling, networks, ordering, profiling, scaling
 from skyglow.operators import quantization, timeseries, training, trees
 from skyglow.plans import features as feature_plan
+from skyglow.plans import nights, replay
 from skyglow.plans import scoring as scoring_plan
 from skyglow.schema import DEFAULT_FEATURES, LIGHT_COUNTS, MEASUREMENTS, NUMERIC_FEATURE_COLUMNS
 from skyglow.session import new_work_dir, stored, table_path
@@ -49,13 +50,17 @@ def _stored(df: DataFrame) -> DataFrame:
     return stored(df, "shared")
 
 
-def _version(spark: SparkSession, base: str) -> tuple:
-    """Row counts of the tables behind the feature table, read from file footers; they change when a table grows."""
-    return tuple(spark.read.parquet(_t(base, t)).count() for t in ("sensor_feed", "sensor_labels"))
+def _version(spark: SparkSession, base: str, *tables: str) -> tuple:
+    """A fingerprint of the files of each table: it changes when a file is added, removed or written anew."""
+    def one(table: str) -> int:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_t(base, table))
+        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        return int(files.agg(F.sum(mark)).first()[0] or 0)
+    return tuple(one(t) for t in ("sensor_feed", "sensor_labels", *tables))
 
 
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """The feature table of a folder of tables, built once per session and again after a table has grown."""
+    """The feature table of a folder of tables, built once per session and again after a table has changed."""
     def build():
         fb = feature_plan.build_features(spark, _t(base, "sensor_feed"), _t(base, "sensor_labels"))
         return _stored(fb.features)
@@ -487,16 +492,42 @@ def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
 
 # --- labelling ------------------------------------------------------------------------------
 
+def _night_scores(spark: SparkSession, base: str) -> DataFrame:
+    return _memo(spark, ("nights", base, *_version(spark, base)),
+                 lambda: nights.cross_validate_nights(feature_table(spark, base), _stored))
+
+
+def cross_validate_nights(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled night readings, each scored by boosted trees that never saw its night."""
+    return _night_scores(spark, base)
+
+
+def night_fold_auc(spark: SparkSession, base: str) -> DataFrame:
+    """ROC AUC of the scores of each fold of nights."""
+    return evaluation.roc_auc(_night_scores(spark, base), ["fold"])
+
+
+def replay_events(spark: SparkSession, base: str, model_id: str = CLASSIFIER, cut: float = 0.5) -> DataFrame:
+    """Whether and how soon a stored classifier and the onboard score would have raised an alert in each event."""
+    net = networks.load_network(_layers(spark, base), model_id)
+    stats = networks.model_scaler(_scalers(spark, base), model_id)
+    rows = feature_table(spark, base).withColumn("features", scaling.zscore_array(stats, DEFAULT_FEATURES, "double"))
+    return replay.replay_events(rows, feed.read_table(spark, _t(base, "event_intervals")), net, cut)
+
+
 def label_intervals(spark: SparkSession, base: str) -> DataFrame:
     """Readings covered by reviewed intervals, labelled by the green count."""
     iv = feed.read_table(spark, _t(base, "event_intervals"))
     return labelling.label_intervals(readings(spark, base), iv)
 
 
+def _windowed(spark: SparkSession, base: str) -> DataFrame:
+    r = cleaning.clean_readings(readings(spark, base)).select("entry_id", "station_id", "created_at", "filter_557nm", "aurora_points")
+    return labelling.windowed_readings(r)
+
+
 def _candidates(spark: SparkSession, base: str) -> DataFrame:
-    r = cleaning.clean_readings(readings(spark, base))
-    iv = feed.read_table(spark, _t(base, "event_intervals"))
-    return labelling.alert_candidates(r, iv)
+    return labelling.alert_candidates(_windowed(spark, base), feed.read_table(spark, _t(base, "event_intervals")))
 
 
 def alert_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -511,6 +542,15 @@ def confirm_candidates(spark: SparkSession, base: str) -> DataFrame:
     return labelling.confirm_candidates(_candidates(spark, base), mag)
 
 
+def build_label_table(spark: SparkSession, base: str) -> DataFrame:
+    """Labels from reviewed intervals and judged alerts, written as a table that the feature build can read."""
+    found = labelling.label_table(_stored(_windowed(spark, base)), feed.read_table(spark, _t(base, "event_intervals")),
+                                  feed.read_table(spark, _t(base, "magnetometer")))
+    path = new_work_dir(spark, "labels") + "/sensor_labels.parquet"
+    found.withColumn("created_at", F.col("created_at").cast("timestamp_ntz")).write.parquet(path)
+    return feed.read_labels(spark, path).select("entry_id", "station_id", "created_at", "label", "labelled_by")
+
+
 def day_night_flag(spark: SparkSession, base: str) -> DataFrame:
     """Night flag of every reading from the sun's elevation."""
     st = feed.read_table(spark, _t(base, "stations"))
@@ -578,7 +618,7 @@ def score_experiment(spark: SparkSession, base: str, model_id: str = AUTOENCODER
 
 def _scored(spark, base, model_id):
     p = prepared(spark, base)
-    return _memo(spark, ("scored", base, model_id, *_version(spark, base)), lambda: _stored(scoring_plan.score_prepared(
+    return _memo(spark, ("scored", base, model_id, *_version(spark, base, "model_layers", "model_scalers")), lambda: _stored(scoring_plan.score_prepared(
         spark, p.rows, feature_table(spark, base), _layers(spark, base), _scalers(spark, base),
         model_id, assigned=p.assigned)))
 

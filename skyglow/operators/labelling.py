@@ -17,7 +17,7 @@ from skyglow.operators.ordering import distributed_position, time_bucket
 from skyglow.operators.timeseries import MICROS_PER_HOUR
 
 
-def _days(start: Column, end: Column) -> Column:
+def days_between(start: Column, end: Column) -> Column:
     """The UTC days from start to end, as an exploded column."""
     return F.explode(F.sequence(F.to_date(start), F.to_date(end)))
 
@@ -32,7 +32,7 @@ def closed_intervals(intervals: DataFrame) -> DataFrame:
     return (intervals.filter(F.col("ends_at").isNotNull())
             .select("interval_id", "station_id", "starts_at", "ends_at",
                     (normalized_verdict() == "aurora").alias("is_aurora"),
-                    _days(F.col("starts_at"), F.col("ends_at")).alias("day")))
+                    days_between(F.col("starts_at"), F.col("ends_at")).alias("day")))
 
 
 def label_intervals(readings: DataFrame, intervals: DataFrame, threshold: float = 3.0,
@@ -53,24 +53,28 @@ def label_intervals(readings: DataFrame, intervals: DataFrame, threshold: float
             .agg(F.max(one).cast("int").alias("label")))
 
 
-def review_windows(readings: DataFrame, size: int = 30, score_col: str = "aurora_points") -> DataFrame:
-    """Consecutive windows of ``size`` readings per station in (time, id) order."""
+def windowed_readings(readings: DataFrame, size: int = 30) -> DataFrame:
+    """Readings with ``window_no``, their window of ``size`` consecutive readings of a station in (time, id) order."""
     # Hourly rank buckets: bounded per task, and stations x hours offsets.
     pos = distributed_position(readings, [F.col("created_at"), F.col("entry_id")],
                                time_bucket("created_at", MICROS_PER_HOUR), keys=["station_id"], out="_pos")
-    return (pos.groupBy("station_id", F.floor(F.col("_pos") / size).cast("long").alias("window_no"))
+    return pos.withColumn("window_no", F.floor(F.col("_pos") / size).cast("long")).drop("_pos")
+
+
+def review_windows(windowed: DataFrame, score_col: str = "aurora_points") -> DataFrame:
+    """Times, size and largest score of each window of ``windowed_readings``."""
+    return (windowed.groupBy("station_id", "window_no")
             .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
                  F.count(F.lit(1)).cast("int").alias("n_readings"),
                  F.max(score_col).alias("max_points")))
 
 
-def alert_candidates(readings: DataFrame, intervals: DataFrame, size: int = 30,
-                     threshold: float = 3.0) -> DataFrame:
+def alert_candidates(windowed: DataFrame, intervals: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Review windows whose onboard score reaches the threshold, outside aurora intervals."""
-    windows = review_windows(readings, size).filter(F.col("max_points") >= threshold)
+    windows = review_windows(windowed).filter(F.col("max_points") >= threshold)
     aurora = closed_intervals(intervals).filter("is_aurora")
     w_days = windows.select("station_id", "window_no", "first_at", "last_at",
-                            _days(F.col("first_at"), F.col("last_at")).alias("day"))
+                            days_between(F.col("first_at"), F.col("last_at")).alias("day"))
     overlapping = (w_days.join(aurora, ["station_id", "day"])
                    .filter((F.col("starts_at") <= F.col("last_at")) & (F.col("ends_at") >= F.col("first_at")))
                    .select("station_id", "window_no").distinct())
@@ -83,7 +87,7 @@ def confirm_candidates(candidates: DataFrame, magnetometer: DataFrame, threshold
     mag = (magnetometer.filter(F.col("activity").isNotNull()).distinct()
            .withColumn("day", F.to_date("observed_at")))
     c_days = candidates.select("station_id", "window_no", "first_at", "last_at",
-                               _days(F.col("first_at"), F.col("last_at")).alias("day"))
+                               days_between(F.col("first_at"), F.col("last_at")).alias("day"))
     inside = (c_days.join(mag, ["station_id", "day"])
               .filter((F.col("observed_at") >= F.col("first_at")) & (F.col("observed_at") <= F.col("last_at")))
               .groupBy("station_id", "window_no").agg(F.max("activity").alias("max_activity")))
@@ -93,6 +97,24 @@ def confirm_candidates(candidates: DataFrame, magnetometer: DataFrame, threshold
                     .when(F.col("max_activity").isNotNull(), F.lit(0)).cast("int").alias("confirmed")))
 
 
+def label_table(windowed: DataFrame, intervals: DataFrame, magnetometer: DataFrame, count: float = 3.0) -> DataFrame:
+    """Every reading that a rule can label, with the rule that did: ``labelled_by`` is 'interval' or 'magnetometer'.
+
+    Reviewed intervals come first (``label_intervals``). Elsewhere a reading
+    takes the judgement of its own alert window: 0 if the magnetometer was
+    quiet; if it was active, 1 where the green count reaches ``count``, else 0.
+    Readings of windows without alert or without magnetometer values stay out.
+    """
+    reviewed = label_intervals(windowed, intervals, count).withColumn("labelled_by", F.lit("interval"))
+    judged = confirm_candidates(alert_candidates(windowed, intervals), magnetometer).filter(F.col("confirmed").isNotNull())
+    bright = F.coalesce(F.col("filter_557nm") >= count, F.lit(False))
+    rest = (windowed.join(judged, ["station_id", "window_no"]).join(reviewed, "entry_id", "left_anti")
+            .select("entry_id", "station_id", "created_at",
+                    ((F.col("confirmed") == 1) & bright).cast("int").alias("label"),
+                    F.lit("magnetometer").alias("labelled_by")))
+    return reviewed.unionByName(rest)
+
+
 def solar_elevation(instant: Column, latitude: Column, longitude: Column) -> Column:
     """Solar elevation in degrees at a UTC instant and place.
 
@@ -167,3 +189,18 @@ CONFIRM_CANDIDATES_SQL = (
     "SELECT c.station_id, c.window_no, a.max_activity, CAST(CASE WHEN a.max_activity >= 5 THEN 1 "
     "WHEN a.max_activity IS NOT NULL THEN 0 END AS INTEGER) AS confirmed FROM cand c LEFT JOIN act a "
     "USING (station_id, window_no)")
+
+# Reference SQL: the label table from reviewed intervals, then judged alert windows.
+LABEL_TABLE_SQL = (
+    _CANDIDATES_CTE + ", mag AS (SELECT DISTINCT * FROM magnetometer WHERE activity IS NOT NULL), "
+    "judged AS (SELECT c.station_id, c.window_no, max(m.activity) >= 5 AS active FROM cand c JOIN mag m "
+    "ON m.station_id = c.station_id AND m.observed_at BETWEEN c.first_at AND c.last_at GROUP BY ALL), "
+    "reviewed AS (SELECT r.entry_id, r.station_id, r.created_at, "
+    "CAST(max(CASE WHEN iv.is_aurora AND coalesce(r.filter_557nm >= 3, false) THEN 1 ELSE 0 END) AS INTEGER) AS label "
+    "FROM readings r JOIN iv ON iv.station_id = r.station_id AND r.created_at BETWEEN iv.starts_at AND iv.ends_at GROUP BY ALL), "
+    "numbered AS (SELECT entry_id, station_id, created_at, filter_557nm, (row_number() OVER (PARTITION BY station_id "
+    "ORDER BY created_at, entry_id) - 1) // 30 AS window_no FROM readings) "
+    "SELECT *, 'interval' AS labelled_by FROM reviewed UNION ALL "
+    "SELECT n.entry_id, n.station_id, n.created_at, CAST(j.active AND coalesce(n.filter_557nm >= 3, false) AS INTEGER), "
+    "'magnetometer' FROM numbered n JOIN judged j USING (station_id, window_no) "
+    "WHERE n.entry_id NOT IN (SELECT entry_id FROM reviewed)")

@@ -36,7 +36,9 @@ def feature_rows(readings: DataFrame, labels: DataFrame,
     readings = clean_readings(validate_and_drop(readings, drop=("clear_sky_value",)))
     order = "fetched_at" if "fetched_at" in readings.columns else "entry_id"
     rolled = rolling_mean(readings, rolling_columns, window_minutes=window_minutes, dedupe_order=order)
-    return attach_labels(rolled, usable_labels(labels)).select(*FEATURE_TABLE_COLUMNS)
+    usable = usable_labels(labels)
+    labelled = rolled.join(usable, "entry_id", "left") if "entry_id" in usable.columns else attach_labels(rolled, usable)
+    return labelled.select(*FEATURE_TABLE_COLUMNS)
 
 
 @dataclass

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyglow.functions.parsing import parse_instant, to_double
 from skyglow.schema import FEED_SCHEMA, LABEL_SCHEMA, LIGHT_COUNTS, MEASUREMENTS
@@ -75,16 +76,21 @@ def quarantine_unreadable(typed_with_text: DataFrame) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """The label table as given, its instants read as UTC."""
+    """The label table as given, its instants read as UTC.
+
+    Tables that the labelling rules made also name the labelled reading, in ``entry_id``.
+    """
     ensure_utc(spark)
-    return (spark.read.schema(LABEL_SCHEMA).parquet(path)
+    by_reading = "entry_id" in spark.read.parquet(path).columns
+    schema = T.StructType(LABEL_SCHEMA.fields + [T.StructField("entry_id", T.LongType())] * by_reading)
+    return (spark.read.schema(schema).parquet(path)
             .withColumn("created_at", F.col("created_at").cast("timestamp")))
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
-    """Label rows that carry a label, each (station, instant, label) once."""
-    return (labels.filter(F.col("label").isNotNull())
-            .select("station_id", "created_at", "label").distinct())
+    """Label rows that carry a label, each (station, instant, label), or each (reading, label), once."""
+    labelled = ["entry_id"] if "entry_id" in labels.columns else ["station_id", "created_at"]
+    return labels.filter(F.col("label").isNotNull()).select(*labelled, "label").distinct()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

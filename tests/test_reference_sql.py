@@ -42,6 +42,7 @@ CASES = [
     (jobs.apply_cut, evaluation.APPLY_CUT_SQL),
     (jobs.label_intervals, labelling.LABEL_INTERVALS_SQL),
     (jobs.alert_candidates, labelling.ALERT_CANDIDATES_SQL),
+    (jobs.build_label_table, labelling.LABEL_TABLE_SQL),
     (jobs.confirm_candidates, labelling.CONFIRM_CANDIDATES_SQL),
     (jobs.model_cost_counts, networks.MODEL_COST_COUNTS_SQL),
     (jobs.parse_time, feed.PARSE_TIME_SQL),
