@@ -8,19 +8,20 @@ word tells which words lie in a copied passage.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from functools import reduce
+from array import array
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from skyglow.llm.common import packed, read_table, start, text_function, with_text
+from skyglow.llm.common import packed, read_table, start, stored, text_function, with_text
 
 #: Copied passages have at least this many words; a shorter item counts as a whole.
 WINDOW = 13
 #: Text of one automaton; a larger benchmark is matched in several, one after the other.
-MAX_BLOCK_BYTES = 16_000_000
+MAX_BLOCK_BYTES = 8_000_000
 #: Letters A-Z in lower case, other ASCII but digits and a-z as space, so that split() gives the words.
 WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -30,94 +31,134 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
-@dataclass
 class Automaton:
-    """A generalised suffix automaton over words, with the items that each state's sequences occur in."""
-    window: int
-    step: list[dict[bytes, int]] = field(default_factory=lambda: [{}])
-    link: list[int] = field(default_factory=lambda: [-1])
-    length: list[int] = field(default_factory=lambda: [0])
-    items: list[set[int]] = field(default_factory=lambda: [set()])
-    #: For states that end a short item as a whole: its length and number.
-    whole: dict[int, list[tuple[int, int]]] = field(default_factory=dict)
-
-    def _state(self, step: dict, length: int, link: int) -> int:
-        self.step.append(step)
-        self.length.append(length)
-        self.link.append(link)
-        self.items.append(set())
-        return len(self.step) - 1
-
-    def _split(self, state: int, word: bytes) -> int:
+    """A generalised suffix automaton over words that tells which items a matched sequence comes from.
+
+    Nearly all states have one next word. That word and its state lie in
+    arrays; only states with several next words have a dictionary.
+    """
+
+    def __init__(self, texts: list[list[bytes]], window: int):
+        self.window, self.words = window, {}
+        self.next_word, self.next_state, self.link, self.length = (array("i", [x]) for x in (-1, 0, -1, 0))
+        self.more: dict[int, dict[int, int]] = {}
+        numbered = [[self.words.setdefault(w, len(self.words)) for w in text] for text in texts]
+        for text in numbered:
+            last = 0
+            for word in text:
+                last = self._extend(last, word)
+        self._note_items(numbered)
+
+    def step(self, state: int, word: int) -> int:
+        """The state after ``word``, 0 if no item goes on with it."""
+        if self.next_word[state] == word:
+            return self.next_state[state]
+        return self.more[state].get(word, 0) if state in self.more else 0
+
+    def _set_step(self, state: int, word: int, to: int) -> None:
+        if self.next_word[state] in (-1, word):
+            self.next_word[state], self.next_state[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
+    def _state(self, length: int, link: int) -> int:
+        for values, value in ((self.next_word, -1), (self.next_state, 0), (self.link, link), (self.length, length)):
+            values.append(value)
+        return len(self.link) - 1
+
+    def _split(self, state: int, word: int) -> int:
         """The state for ``state``'s longest sequence and ``word``, split off if it shares one with longer sequences."""
-        target = self.step[state][word]
+        target = self.step(state, word)
         if self.length[target] == self.length[state] + 1:
             return target
-        copy = self._state(dict(self.step[target]), self.length[state] + 1, self.link[target])
+        copy = self._state(self.length[state] + 1, self.link[target])
+        self.next_word[copy], self.next_state[copy] = self.next_word[target], self.next_state[target]
+        if target in self.more:
+            self.more[copy] = dict(self.more[target])
         self.link[target] = copy
-        while state >= 0 and self.step[state].get(word) == target:
-            self.step[state][word] = copy
+        while state >= 0 and self.step(state, word) == target:
+            self._set_step(state, word, copy)
             state = self.link[state]
         return copy
 
-    def _extend(self, last: int, word: bytes) -> int:
-        if word in self.step[last]:
+    def _extend(self, last: int, word: int) -> int:
+        if self.step(last, word):
             return self._split(last, word)
-        new, state = self._state({}, self.length[last] + 1, 0), last
-        while state >= 0 and word not in self.step[state]:
-            self.step[state][word] = new
+        new, state = self._state(self.length[last] + 1, 0), last
+        while state >= 0 and not self.step(state, word):
+            self._set_step(state, word, new)
             state = self.link[state]
         if state >= 0:
             self.link[new] = self._split(state, word)
         return new
 
-    def add(self, texts: list[list[bytes]]) -> Automaton:
-        """Insert the items, then note for each state which items hold its sequences."""
-        for text in texts:
-            last = 0
-            for word in text:
-                last = self._extend(last, word)
+    def _note_items(self, texts: list[list[int]]) -> None:
+        """Number the states so that those with the same ending lie together, and note where each item passes."""
+        count, link = len(self.link), self.link
+        by_length = np.argsort(np.array(self.length), kind="stable").tolist()
+        self.size, self.place, free = array("i", [1]) * count, array("i", [0]) * count, array("i", [1]) * count
+        for state in reversed(by_length[1:]):
+            self.size[link[state]] += self.size[state]
+        for state in by_length[1:]:
+            self.place[state] = free[link[state]]
+            free[link[state]] += self.size[state]
+            free[state] = self.place[state] + 1
+        places, items = array("i"), array("i")
+        #: Short items by the state that ends them, and for each state the nearest such state among its endings.
+        self.short: dict[int, list[tuple[int, int]]] = {}
         for item, text in enumerate(texts):
             state = 0
-            for word in text:
-                state = self.step[state][word]
-                self.items[state].add(item)
+            for at, word in enumerate(text, 1):
+                state = self.step(state, word)
+                if at >= self.window:
+                    places.append(self.place[state])
+                    items.append(item)
             if 0 < len(text) < self.window:
-                self.whole.setdefault(state, []).append((len(text), item))
-        for state in sorted(range(1, len(self.step)), key=self.length.__getitem__, reverse=True):
-            self.items[self.link[state]] |= self.items[state] if self.link[state] else set()
-        # Each state also ends the whole items that its shorter suffixes end.
-        for state in sorted(range(1, len(self.step)), key=self.length.__getitem__):
-            above = self.whole.get(self.link[state])
-            if above:
-                self.whole[state] = self.whole.get(state, []) + above
-        return self
-
-    def spans(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
+                self.short.setdefault(state, []).append((len(text), item))
+        order = np.argsort(np.array(places, np.int32), kind="stable")
+        self.places, self.items = np.array(places, np.int32)[order], np.array(items, np.int32)[order]
+        self.ending = array("i", [0]) * count
+        for state in by_length[1:]:
+            self.ending[state] = state if state in self.short else self.ending[link[state]]
+        self._known: dict[int, set[int]] = {}
+
+    def _items_of(self, state: int) -> set[int]:
+        """The items that hold the last ``window`` words of a match that ended in ``state``."""
+        while self.length[self.link[state]] >= self.window:
+            state = self.link[state]
+        if state not in self._known:
+            low, high = np.searchsorted(self.places, [self.place[state], self.place[state] + self.size[state]])
+            self._known[state] = set(self.items[low:high].tolist())
+        return self._known[state]
+
+    def spans(self, text: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
         """Ranges of words inside copied passages, merged and in order, and the items they come from."""
-        step, link, length, whole, window = self.step, self.link, self.length, self.whole, self.window
+        link, length, ending, window, words = self.link, self.length, self.ending, self.window, self.words
+        next_word, next_state, more, none = self.next_word, self.next_state, self.more, {}
         out: list[tuple[int, int]] = []
         items: set[int] = set()
         state = matched = 0
-        for end, word in enumerate(words, 1):
-            to = step[state].get(word)
-            while to is None and state:
-                state = link[state]
-                matched = length[state]
-                to = step[state].get(word)
-            if to is None:
+        for end, text_word in enumerate(text, 1):
+            word = words.get(text_word)
+            if word is None:
+                state = matched = 0
                 continue
-            state, matched = to, matched + 1
+            while next_word[state] != word and word not in more.get(state, none):
+                state = link[state]  # every known word goes on from the start, at the latest
+                matched = length[state]
+            state = next_state[state] if next_word[state] == word else more[state][word]
+            matched += 1
             longest = 0
             if matched >= window:
-                longest, at = window, state
-                while length[link[at]] >= window:
-                    at = link[at]
-                items |= self.items[at]
-            for size, item in whole.get(state, ()):
-                if size <= matched:
-                    items.add(item)
-                    longest = max(longest, size)
+                longest = window
+                items |= self._items_of(state)
+            at = ending[state]
+            while at:
+                for size, item in self.short[at]:
+                    if size <= matched:
+                        items.add(item)
+                        longest = max(longest, size)
+                at = ending[link[at]]
             if longest:
                 begin = end - longest
                 while out and out[-1][1] >= begin:
@@ -126,14 +167,15 @@ class Automaton:
         return out, items
 
 
-def _blocks(benchmark: DataFrame, text: str, item_id: str, max_bytes: int) -> list[list[tuple[str, bytes]]]:
-    """The benchmark's items in blocks of bounded size, each collected by itself."""
+def _blocks(benchmark: DataFrame, text: str, item_id: str, max_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+    """The benchmark's items in blocks of bounded size, each collected when it is asked for."""
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"),
                              F.col(text).alias("text")).dropna(subset=["text"]).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(-(-2 * size // max_bytes)) if size > max_bytes else 1
     block = F.pmod(F.xxhash64("id", "text"), F.lit(n))
-    return [[(r["id"], r["text"].encode()) for r in items.where(block == k).collect()] for k in range(n)]
+    for k in range(n):
+        yield [(r["id"], r["text"].encode()) for r in items.where(block == k).collect()]
 
 
 def with_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text",
@@ -143,9 +185,13 @@ def with_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_t
     Columns: ``row`` (the input columns), ``text``, ``n_words``, ``begins`` and
     ``ends`` (word ranges, end exclusive), ``n_hit`` (words in them), ``items``
     (sorted ids of the items they come from) and ``cut`` (the text without the
-    passages if they contaminate the document, else null). A passage is a run of
-    ``window`` words of an item, or all of a shorter item. Null texts and items
-    have no words; items without id have the id "".
+    passages, null if none goes). A passage is a run of ``window`` words of an
+    item, or all of a shorter item. Those of ``window`` words and more are always
+    cut, shorter ones only if all passages together contaminate the document.
+    Null texts and items have no words; items without id have the id "".
+
+    A large benchmark is matched in several blocks. Only one of them is in
+    memory at a time; between them the documents are stored.
     """
     spark = docs.sparkSession
     start(spark)
@@ -154,8 +200,7 @@ def with_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_t
                           StructField("n_hit", LongType()), StructField("cut", StringType())])
 
     def matcher(block: list[tuple[str, bytes]]):
-        shared = spark.sparkContext.broadcast(([i for i, _ in block],
-                                               Automaton(window).add([words_of(t) for _, t in block])))
+        shared = spark.sparkContext.broadcast(([i for i, _ in block], Automaton([words_of(t) for _, t in block], window)))
 
         def make():
             ids, automaton = shared.value
@@ -165,16 +210,19 @@ def with_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_t
                 spans, found = automaton.spans(words)
                 spans = _merged(spans + list(zip(begins or [], ends or []))) if begins else spans
                 n_hit = sum(b - a for a, b in spans)
+                cut = spans if contaminates(n_hit, len(words)) else [(a, b) for a, b in spans if b - a >= window]
                 return (len(words), [a for a, _ in spans], [b for _, b in spans],
                         sorted({ids[k] for k in found} | set(items or [])), n_hit,
-                        without_spans(value, spans) if contaminates(n_hit, len(words)) else None)
+                        without_spans(value, cut) if cut else None)
             return match
         return text_function(make, returns)
 
-    first, *more = [matcher(b) for b in _blocks(benchmark, item_text, item_id, max_bytes)]
-    rows = packed(docs, text).withColumn("out", first(F.col(text)))
-    rows = reduce(lambda df, f: df.withColumn("out", f(F.col(text), F.col("out.begins"), F.col("out.ends"),
-                                                       F.col("out.items"))), more, rows)
+    rows, earlier = packed(docs, text), []
+    for block in _blocks(benchmark, item_text, item_id, max_bytes):
+        if earlier:
+            rows = stored(rows, "benchmark-spans")
+        rows = rows.withColumn("out", matcher(block)(F.col(text), *earlier))
+        earlier = [F.col("out.begins"), F.col("out.ends"), F.col("out.items")]
     return rows.select("row", F.col(text).alias("text"), "out.*")
 
 
@@ -203,9 +251,13 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> str:
     return b"".join([*parts, text[last:]]).decode("utf-8", "replace")
 
 
-def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """All documents with their columns; contaminated ones lose the passages that they share with the benchmark."""
-    rows = with_spans(docs, benchmark, text).withColumn("kept", F.coalesce("cut", "text"))
+def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", max_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
+    """All documents with their columns, without the passages that they share with the benchmark.
+
+    A benchmark item of a few words is left in place unless the document is
+    contaminated: common phrases would go from clean text otherwise.
+    """
+    rows = with_spans(docs, benchmark, text, max_bytes=max_bytes).withColumn("kept", F.coalesce("cut", "text"))
     return with_text(rows, docs.columns, text, "kept")
 
 

@@ -38,7 +38,8 @@ NAME_TYPE = re.compile(rf"""(?ai)(?<![\w$])(?:var[ \t]+([a-z_$][\w$]*)[ \t]+[\w.
 #: The type in ``name: type =``, once brackets with their content are gone.
 TYPE = re.compile(r"(?a)[ \t]*(?:&[ \t]*(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?[\w.$?*]+(?:(?:::|[ \t]*\|[ \t]*)[\w.$?*]+)*[ \t]*")
 BRACKETS = re.compile(r"\[[^\[\]]*\]|<[^<>]*>|\([^()]*\)")
-VALUE = re.compile(r"""(?a)[ \t]*(?:"((?:\\.|[^"\\\n])*)"|'((?:\\.|[^'\\\n])*)'|`([^`]*)`|([\w$+/=.~-]+))""")
+#: A bare value holds equals signs only at its end, so that a run of assignments is read once and not again at each sign.
+VALUE = re.compile(r"""(?a)[ \t]*(?:"((?:\\.|[^"\\\n])*)"|'((?:\\.|[^'\\\n])*)'|`([^`]*)`|([\w$+/.~-]+=*))""")
 JOIN = re.compile(r"[ \t]*(?:\+|\.\.)[ \t]*")
 #: Characters before a sign in which its name is looked for.
 NAME_REACH = 200
@@ -82,7 +83,7 @@ def literals(text: str, start: int) -> list[tuple[str, int, int, bool]]:
         k = value.lastindex
         if k:
             parts.append((value[k], value.start(k), value.end(k), k < 4))
-        joined = JOIN.match(text, value.end())
+        joined = None if text[value.end() - 1] == "=" else JOIN.match(text, value.end())
         value = joined and VALUE.match(text, joined.end())
     return parts
 
@@ -96,15 +97,18 @@ def assignments(text: str):
     may be no value at all and replaces none.
     """
     colon = None  # The last assignment by colon and its end, until it is known whether a type follows.
+    last = 0  # No name reaches back over the sign before.
     for sign in SIGN.finditer(text):
         start, end = sign.span()
         reach = max(0, start - NAME_REACH)
-        name, parts = NAME_BEFORE.search(text, reach, start), literals(text, end)
+        after = max(reach, last)
+        last = end
+        name, parts = NAME_BEFORE.search(text, after, start), literals(text, end)
         names = [name[1]] if name else []
         if colon and sign[0] == "=" and parts and colon[1] >= reach and is_type(text[colon[1]:start]) and (
                 parts[0][3] or text[start - 1] in " \t" or re.fullmatch(TEXT_TYPE, names[0] if names else "")):
             names, colon = colon[0][0] + names, None
-        elif sign[0] != ":" and (typed := NAME_TYPE.search(text, reach, start)):
+        elif sign[0] != ":" and (typed := NAME_TYPE.search(text, after, start)):
             names.append(typed[1] or typed[2])
         if colon and colon[0][1]:
             yield colon[0]

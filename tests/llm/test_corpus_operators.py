@@ -127,7 +127,7 @@ def test_benchmark_spans(spark, docs, texts, max_bytes):
                     hit.update(range(i, i + size))
                     found.add(item)
         assert (r["n_hit"], r["items"]) == (len(hit), sorted(found))
-    clean = benchmark_spans.remove_benchmark_spans(docs, benchmark)
+    clean = benchmark_spans.remove_benchmark_spans(docs, benchmark, max_bytes=max_bytes)
     assert clean.columns == docs.columns and clean.count() == docs.count()
     assert {r["text"] for r in clean.where("doc_id in (0, 3, 4)").collect()} == {None, "", texts[4]}
 
@@ -217,9 +217,10 @@ def test_main_text_rules():
 
 def test_names_inside_an_article_keep_its_text():
     parts = ["<div class='post-header'><h1>Title</h1></div>", "<section id='related-work'><h2>Related work</h2><p>Earlier.</p></section>",
-             "<section id=comments><p>On comments.</p></section>", "<div class='note notice'>Mind this.</div>",
+             "<section id=on-comments><p>On comments.</p></section>", "<section id=comments><p>A reader's comment.</p></section>",
+             "<div class='note notice'>This site uses cookies.</div>",
              "<div class='Share'>Send it</div>", "<div class='box ad'>Buy it</div>", "<div role=navigation>Next</div>"]
-    want = "Title\nRelated work\nEarlier.\nOn comments.\nMind this."
+    want = "Title\nRelated work\nEarlier.\nOn comments."
     for page in ("<article>{}</article>", "<div class='page nav-fixed' id=header-offset><main>{}</main>Beside</div>"):
         assert main_text.main_text(page.format("".join(parts))) == want
     for name in ("class=related", "id=comments"):
