@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Cut benchmark passages out of the documents that they contaminate."""
+    """Cut benchmark passages out of all documents."""
     return _with_length(docs, benchmark_spans.remove_benchmark_spans(docs, read_table(spark, base, "benchmark")))
 
 
