@@ -17,7 +17,7 @@ from skyglow.functions.parsing import clip_lower, local_wall_time, parse_instant
 from skyglow.operators import cleaning, evaluation, labelling, networks, ordering, profiling, scaling
 from skyglow.operators import quantization, timeseries, training, trees
 from skyglow.plans import features as feature_plan
-from skyglow.plans import nights, replay
+from skyglow.plans import nights, replay, study
 from skyglow.plans import scoring as scoring_plan
 from skyglow.schema import DEFAULT_FEATURES, LIGHT_COUNTS, MEASUREMENTS, NUMERIC_FEATURE_COLUMNS
 from skyglow.session import new_work_dir, stored, table_path
@@ -758,7 +758,8 @@ def _stored_trees(spark: SparkSession, base: str) -> str:
     """Folder of the boosted trees fitted on this data, once per session."""
     def build():
         path = new_work_dir(spark, "trees")
-        trees.train_gbt(prepared(spark, base).rows, path, FPR_LIMIT)
+        p = prepared(spark, base)
+        trees.train_gbt(p.rows, path, FPR_LIMIT, scaler=p.scaler)
         return path
     return _memo(spark, ("trees", base, *_version(spark, base)), build)
 
@@ -776,8 +777,9 @@ def predict_gbt(spark: SparkSession, base: str, model_path: str | None = None) -
     Without ``model_path`` the trees that ``train_gbt`` fits on this data are used.
     The class is null where validation gave no cut.
     """
-    model, cut = trees.load_gbt(spark, model_path or _stored_trees(spark, base))
-    stats = scaling.scaler_to_dict(prepared(spark, base).scaler)
+    path = model_path or _stored_trees(spark, base)
+    model, cut = trees.load_gbt(spark, path)
+    stats = scaling.scaler_to_dict(spark.read.parquet(f"{path}/scaler"))
     rows = feature_table(spark, base).select("entry_id", "label",
                                              scaling.zscore_array(stats, DEFAULT_FEATURES).alias("features"))
     cut_value = F.lit(cut).cast("double")
@@ -786,18 +788,27 @@ def predict_gbt(spark: SparkSession, base: str, model_path: str | None = None) -
         cut_value.alias("cut"))
 
 
+def _train(spark: SparkSession, base: str, kind: str, checkpoint_dir: str | None, pretrained=None) -> DataFrame:
+    p = prepared(spark, base)
+    return training.train_job(spark, p.rows, kind, pretrained=pretrained, checkpoint_dir=checkpoint_dir, scaler=p.scaler)
+
+
 def train_autoencoder(spark: SparkSession, base: str, checkpoint_dir: str | None = None) -> DataFrame:
-    """Fit an autoencoder to unlabelled night rows; returns the history and where the model is stored."""
-    return training.train_job(spark, prepared(spark, base).rows, "autoencoder", checkpoint_dir=checkpoint_dir)
+    """Fit an autoencoder to unlabelled night rows; returns the history and where the model and its scaler are stored."""
+    return _train(spark, base, "autoencoder", checkpoint_dir)
 
 
 def train_classifier(spark: SparkSession, base: str, checkpoint_dir: str | None = None) -> DataFrame:
-    """Fit a weighted classifier to labelled night rows; returns the history and where the model is stored."""
-    return training.train_job(spark, prepared(spark, base).rows, "classifier", checkpoint_dir=checkpoint_dir)
+    """Fit a weighted classifier to labelled night rows; returns the history and where the model and its scaler are stored."""
+    return _train(spark, base, "classifier", checkpoint_dir)
 
 
 def transfer_finetune(spark: SparkSession, base: str, checkpoint_dir: str | None = None) -> DataFrame:
     """Classifier from a stored autoencoder's encoder: frozen, then fine-tuned."""
-    pre = networks.load_network(_layers(spark, base), AUTOENCODER)
-    return training.train_job(spark, prepared(spark, base).rows, "classifier", pretrained=pre,
-                              checkpoint_dir=checkpoint_dir)
+    return _train(spark, base, "classifier", checkpoint_dir, networks.load_network(_layers(spark, base), AUTOENCODER))
+
+
+def architecture_study(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout metrics and cost of classifiers of six sizes, from scratch and from a pretrained encoder."""
+    p = prepared(spark, base)
+    return study.architecture_study(p.rows, p.scaler, new_work_dir(spark, "study"), limit=FPR_LIMIT)
