@@ -646,8 +646,8 @@ def anomaly_roc(spark: SparkSession, base: str, model_id: str = AUTOENCODER) ->
     s = (_scored(spark, base, model_id).filter((F.col("split") == "test") & F.col("mse").isNotNull())
          .select(F.col("mse").alias("score"), "label"))
     pts = evaluation.roc_points(s)
-    auc = evaluation.roc_auc(s).select("auc").first()["auc"]
-    return pts.select("point", "threshold", "fpr", "tpr", F.lit(auc).cast("double").alias("auc"))
+    found = evaluation.roc_auc(s).select("auc").first()  # no row, and no points, without scored test rows
+    return pts.select("point", "threshold", "fpr", "tpr", F.lit(found and found["auc"]).cast("double").alias("auc"))
 
 
 def latent_moments(spark: SparkSession, base: str, model_id: str = AUTOENCODER) -> DataFrame:
