@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,33 +246,66 @@ def score_network(df: DataFrame, net: Network, outputs: Sequence[str],
 
 # --- statistics of activations ------------------------------------------------------
 
+# Partial moments that one task merges.
+MERGE_FAN_IN = 64
+Moments = tuple[int, np.ndarray, np.ndarray]
+
+
+def merge_moments(a: Moments, b: Moments) -> Moments:
+    """Count, mean and scatter matrix of two sets of vectors taken together."""
+    n = a[0] + b[0]
+    apart = b[1] - a[1]
+    return n, a[1] + apart * (b[0] / n), a[2] + b[2] + np.outer(apart, apart) * (a[0] * b[0] / n)
+
+
 def latent_moments(latent: DataFrame, width: int, col: str = "latent") -> tuple[int, list, list]:
-    """Pool size, mean vector and sample covariance of a latent-array column.
+    """Pool size, mean vector and sample covariance of a latent-array column, for any width.
 
-    One Spark aggregate with ``avg`` and ``covar_samp`` per pair; only
-    ``width**2`` numbers return to the driver.
+    Each task sums up its rows, other tasks merge these moments in groups, and
+    the driver receives one row for each group.
     """
-    z = [F.col(col)[i] for i in range(width)]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(z[i]).alias(f"m{i}") for i in range(width)]
-    aggs += [F.covar_samp(z[i], z[j]).alias(f"c{i}_{j}") for i in range(width) for j in range(i, width)]
-    r = latent.filter(F.col(col).isNotNull()).agg(*aggs).first()
-    n = r["n"]
-    if n < 2:
-        return n, None, None
-    mean = [r[f"m{i}"] for i in range(width)]
-    cov = [[r[f"c{min(i, j)}_{max(i, j)}"] for j in range(width)] for i in range(width)]
-    return n, mean, cov
+    schema = "part long, n long, mean array<double>, scatter array<double>"
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for batch in batches:
+            x, valid = _matrix(batch.column(col), width)
+            x = x[valid]
+            if len(x):
+                centred = x - x.mean(axis=0)
+                new = len(x), x.mean(axis=0), centred.T @ centred
+                found = merge_moments(found, new) if found else new
+        if found:
+            n, mean, scatter = found
+            part = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (part, n, mean, scatter.ravel())],
+                                             names=["part", "n", "mean", "scatter"])
+
+    def merged(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("part")
+        n, mean, scatter = reduce(merge_moments, [(int(r.n), np.asarray(r.mean_), np.asarray(r.scatter).reshape(width, width))
+                                                  for r in rows.rename(columns={"mean": "mean_"}).itertuples()])
+        return pd.DataFrame({"part": [int(rows["part"].iloc[0])], "n": [n], "mean": [mean], "scatter": [scatter.ravel()]})
+
+    ship_package(latent.sparkSession)
+    parts = latent.select(col).mapInArrow(moments, schema)
+    rows = parts.groupBy(F.floor(F.col("part") / MERGE_FAN_IN)).applyInPandas(merged, schema).toPandas()
+    if rows["n"].sum() < 2:
+        return int(rows["n"].sum()), None, None
+    last = merged(rows).iloc[0]
+    n = int(last["n"])
+    return n, last["mean"].tolist(), (last["scatter"].reshape(width, width) / (n - 1)).tolist()
 
 
 def mahalanobis_column(col: str, mean: Sequence[float], precision: np.ndarray):
     """sqrt((z - mu)' P (z - mu)) as a column expression over a latent array."""
-    k = len(mean)
-    d = [F.col(col)[i] - F.lit(float(mean[i])) for i in range(k)]
-    terms = [d[i] * d[j] * F.lit(float(precision[i, j])) for i in range(k) for j in range(k)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return F.when(F.col(col).isNotNull(), F.sqrt(F.greatest(total, F.lit(0.0))))
+    def total(values):
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    apart = F.zip_with(F.col(col), F.array(*[F.lit(float(m)) for m in mean]), lambda z, m: z - m)
+    rows = F.array(*[F.array(*[F.lit(float(p)) for p in row]) for row in precision])
+    square = total(F.zip_with(apart, rows, lambda d, row: d * total(F.zip_with(row, apart, lambda p, e: p * e))))
+    return F.when(F.col(col).isNotNull(), F.sqrt(F.greatest(square, F.lit(0.0))))
 
 
 def invert_covariance(cov: Sequence[Sequence[float]]) -> np.ndarray:

@@ -2,8 +2,11 @@
 
 import datetime
 import os
+import shutil
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +114,14 @@ def test_experiment_files_parse_exactly(spark):
     assert found["b"]["roc_auc"] is None and found["b"]["model_name"] == "m"
     assert found["e"]["cut_threshold"] == float("inf")
     assert sorted(r["file_path"][0] for r in bad.collect()) == ["c", "d", "f", "g"]
+
+
+def test_shared_tables_follow_replaced_labels(spark, sf0001, tmp_path):
+    for name in ("sensor_feed", "sensor_labels"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before = jobs.feature_table(spark, str(tmp_path)).where("label = 1").count()
+    labels = pq.read_table(tmp_path / "sensor_labels.parquet")
+    turned = pc.subtract(1, labels["label"]).cast(labels.schema.field("label").type)
+    pq.write_table(labels.set_column(labels.schema.get_field_index("label"), "label", turned), tmp_path / "sensor_labels.parquet")
+    after = jobs.feature_table(spark, str(tmp_path))
+    assert after.where("label = 0").count() == before < after.where("label = 1").count()

@@ -85,3 +85,17 @@ def test_latent_vectors_decode_to_the_reconstruction(spark, sf0001):
                       F.lit(0.0), lambda a, b: a + b)
     worst = pairs.agg(F.max(gap), F.count("*")).first()
     assert worst[0] < 1e-3 and worst[1] > 0
+
+
+def test_moments_and_distances_of_wide_latent_vectors(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(700, 64)) @ rng.normal(size=(64, 64)) + 1e4
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(x.tolist())] + [(700, None)], "k long, latent array<double>").repartition(7)
+    n, mean, cov = networks.latent_moments(table, 64)
+    assert n == 700 and np.allclose(mean, x.mean(axis=0)) and np.allclose(cov, np.cov(x.T))
+    precision = networks.invert_covariance(cov)
+    found = {r["k"]: r["d"] for r in table.select("k", networks.mahalanobis_column("latent", mean, precision).alias("d")).collect()}
+    apart = x - x.mean(axis=0)
+    want = np.sqrt(np.einsum("ij,jk,ik->i", apart, precision, apart))
+    assert found.pop(700) is None and np.allclose([found[k] for k in range(700)], want)
+    assert networks.latent_moments(table.where("k = 700"), 64) == (0, None, None)
