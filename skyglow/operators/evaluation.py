@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INF = float("inf")
-# Score-quantile buckets per group for the running sums.
-RUNNING_SUM_BUCKETS = 64
 
 
 def _clean(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -55,31 +53,20 @@ def _bucket_running_sums(staged: DataFrame, keys: Sequence[str], order_col: str,
 
 
 def running_totals(counts: DataFrame, keys: Sequence[str], order_col: str,
-                   value_cols: Sequence[str], descending: bool = True,
-                   buckets: int = RUNNING_SUM_BUCKETS, keep_bucket: bool = False) -> DataFrame:
+                   value_cols: Sequence[str], descending: bool = True, keep_bucket: bool = False) -> DataFrame:
     """Inclusive running sums of ``value_cols`` along ``order_col`` per group.
 
-    Each group's rows are cut into about ``buckets`` ranges at approximate
-    quantiles of ``order_col``; the bucket totals (a small table) give each
-    bucket's offset, and a window inside each bucket adds the rest. Also adds
+    The rows are range-partitioned along (keys, order), so a group takes as
+    many ranges as its share of the rows calls for, and a task's rows follow
+    from the number of shuffle partitions. Range totals (a small table) give
+    each range's offset, and a window inside each range adds the rest. Also adds
     ``rank``, the 0-based position along the order, and with ``keep_bucket``
-    the bucket ``_b`` for later running sums in the same order.
+    the range ``_b`` for later running sums in the same order.
     """
     keys = list(keys)
-    if not keys:
-        out = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], order_col,
-                             value_cols, descending, buckets, keep_bucket)
-        return out.drop("_all")
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx(order_col, probs, 10 * buckets).alias("_bounds"))
-    x = F.col(order_col)
-    if descending:
-        bucket = F.size(F.filter("_bounds", lambda b: b > x))
-    else:
-        bucket = F.size(F.filter("_bounds", lambda b: b < x))
-    # One row of bucket bounds per group; adaptive execution broadcasts it.
-    staged = counts.join(bounds, keys).withColumn("_b", bucket).drop("_bounds")
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    # Totals and rows must see the same ranges, and each evaluation samples new ones: so they are cached.
+    staged = counts.repartitionByRange(*keys, order).withColumn("_b", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
     out = _bucket_running_sums(staged, keys, order_col, value_cols, descending)
     return out if keep_bucket else out.drop("_b")
 
@@ -93,9 +80,8 @@ def score_table(df: DataFrame, keys: Sequence[str], score: str = "score",
     cached because the ROC points, the AUC and the cut all read it.
     """
     keys = list(keys)
-    counts = score_counts(df, keys, score, label).persist(StorageLevel.MEMORY_AND_DISK)
-    run = running_totals(counts, keys, "threshold", ["pos", "neg"], keep_bucket=True)
-    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+    run = running_totals(score_counts(df, keys, score, label), keys, "threshold", ["pos", "neg"], keep_bucket=True)
+    totals = run.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                        F.count(F.lit(1)).alias("_k"))
     return run.join(totals, keys).persist(StorageLevel.MEMORY_AND_DISK)
 

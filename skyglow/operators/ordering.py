@@ -4,20 +4,26 @@ A global ``row_number`` puts every row into one task. Here the rows first get
 an order-preserving bucket (a time bucket, or the top bits of a hash); the
 bucket sizes form a small table whose running sum gives each bucket's first
 position, and a ``row_number`` inside each bucket does the rest.
+
+A split needs no rank for every row, only the keys at its boundaries. These
+are found from counts, and each row is then compared with them where it is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyglow.operators.timeseries import MICROS_PER_MINUTE
 
-# Top bits of a 64-bit hash used as the rank bucket: 2**HASH_BUCKET_BITS buckets.
-HASH_BUCKET_BITS = 10
+# Rows that a bucket of hashes holds on average when rows are ranked by a hash.
+BUCKET_ROWS = 100_000
+# Each pass of the search for a boundary key tells its next bits, from 2**SEARCH_BITS counts.
+SEARCH_BITS = 12
 
 
 def seeded_key(seed: int, *cols: str | Column) -> Column:
@@ -25,9 +31,9 @@ def seeded_key(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def hash_bucket(key: Column) -> Column:
-    """Order-preserving bucket of a 64-bit key: its top bits."""
-    return F.shiftright(key, 64 - HASH_BUCKET_BITS)
+def hash_bucket(key: Column, rows: int) -> Column:
+    """Order-preserving bucket of a 64-bit hash: as many of its top bits as the number of rows calls for."""
+    return F.shiftright(key, 64 - max(1, math.ceil(math.log2(max(rows, 1) / BUCKET_ROWS))))
 
 
 def time_bucket(time_col: str, bucket_us: int = MICROS_PER_MINUTE) -> Column:
@@ -69,42 +75,80 @@ def split_sizes(n: int, val: float = 0.1, test: float = 0.1) -> tuple[int, int,
     return n - n_test - n_val, n_val, n_test
 
 
+def keys_at_ranks(df: DataFrame, key: Column, ranks: Iterable[int]) -> dict[int, tuple[int, int, int]]:
+    """For each 0-based rank below the row count: the key there, the rank among rows of that key, and their number.
+
+    ``key`` is a 64-bit integer without nulls. Each pass counts the rows by the
+    next bits of the keys that agree with a boundary so far, so the rows are
+    never shuffled and at most 4,096 counts for each rank reach the driver.
+    """
+    rows = df.select(key.alias("_key"))
+    before, bins, found, shift = dict.fromkeys(ranks, 0), {}, {}, 64
+    while len(found) < len(before):
+        inside = rows.filter(F.shiftright("_key", shift).isin(*set(bins.values()))) if bins else rows
+        known, shift = shift, max(0, shift - SEARCH_BITS)
+        counts = (inside.groupBy(F.shiftright("_key", shift).alias("bin"))
+                  .agg(F.count("*").alias("n"), F.min("_key").alias("low"), F.max("_key").alias("high")).collect())
+        counts.sort(key=lambda c: c["bin"])
+        for rank in before.keys() - found.keys():
+            for c in counts:
+                if rank in bins and c["bin"] >> (known - shift) != bins[rank]:
+                    continue
+                if before[rank] + c["n"] > rank:
+                    break
+                before[rank] += c["n"]
+            bins[rank] = c["bin"]
+            if c["low"] == c["high"]:
+                found[rank] = c["low"], rank - before[rank], c["n"]
+        bins = {rank: b for rank, b in bins.items() if rank not in found}
+    return found
+
+
+def assign_parts(df: DataFrame, key: Column, ties: Sequence[str], parts: Sequence[tuple[str, int]], out: str) -> DataFrame:
+    """Name the part of each row: the first rows by (key, ties) get the first part, the next ones the second, and so on.
+
+    ``parts`` holds names and exact sizes that add up to the row count. Only rows whose key equals
+    a boundary's, where several do, are sorted; keys should therefore be nearly unique.
+    """
+    ends = list(accumulate(size for _, size in parts))
+    bounds = keys_at_ranks(df, key, {end for end in ends if end < ends[-1]})
+    staged = df.withColumn("_key", key).withColumn("_tie", F.lit(0))
+    shared = {k for k, _, n in bounds.values() if n > 1}
+    if shared:
+        at_bound = F.col("_key").isin(*shared)
+        order = F.row_number().over(Window.partitionBy("_key").orderBy(*ties)) - 1
+        staged = staged.filter(~at_bound).unionByName(staged.filter(at_bound).withColumn("_tie", order))
+    part = F.lit(parts[-1][0])
+    for (name, _), end in reversed(list(zip(parts, ends))):
+        if end in bounds:
+            k, tie, _ = bounds[end]
+            part = F.when((F.col("_key") < k) | ((F.col("_key") == k) & (F.col("_tie") < tie)), F.lit(name)).otherwise(part)
+        else:
+            part = F.lit(name)  # this part ends with the last row
+    return staged.withColumn(out, part).drop("_key", "_tie")
+
+
 def split_train_val_test(df: DataFrame, identity: Sequence[str], seed: int = 42,
                          val: float = 0.1, test: float = 0.1, out: str = "split") -> DataFrame:
     """Assign rows to train, val and test with exact sizes by a seeded shuffle.
 
-    Rows are ranked by a hash of the seed and ``identity``; the lowest ranks
+    Rows are ordered by a hash of the seed and ``identity``; the first ones
     form test, the next val and the rest train. Membership depends only on the
     seed and the identity columns, not on time or partitioning.
     """
-    key = seeded_key(seed, *identity)
-    staged = df.withColumn("_key", key)
-    ranked = distributed_position(staged, [F.col("_key"), *[F.col(c) for c in identity]],
-                                  hash_bucket(F.col("_key")), out="_rank")
-    total = staged.count()
-    _, n_val, n_test = split_sizes(total, val, test)
-    return (ranked.withColumn(out, F.when(F.col("_rank") < n_test, F.lit("test"))
-                              .when(F.col("_rank") < n_test + n_val, F.lit("val"))
-                              .otherwise(F.lit("train")))
-            .drop("_key", "_rank"))
+    n_train, n_val, n_test = split_sizes(df.count(), val, test)
+    return assign_parts(df, seeded_key(seed, *identity), identity, [("test", n_test), ("val", n_val), ("train", n_train)], out)
 
 
 def split_holdout(df: DataFrame, fraction: float = 0.2, shuffle: bool = True, seed: int = 42,
                   id_col: str = "entry_id", time_col: str = "created_at",
                   identity: Sequence[str] | None = None, out: str = "part") -> DataFrame:
-    """Hold out the last ``floor(f n)`` rows, after a seeded shuffle or in time order."""
+    """Hold out the last ``floor(f n)`` rows, after a seeded shuffle or in time order (rows without time come first)."""
     identity = list(identity or [id_col])
-    if shuffle:
-        staged = df.withColumn("_key", seeded_key(seed, *identity))
-        ranked = distributed_position(staged, [F.col("_key"), *[F.col(c) for c in identity]],
-                                      hash_bucket(F.col("_key")), out="_rank").drop("_key")
-    else:
-        ranked = distributed_position(df, [F.col(time_col), *[F.col(c) for c in identity]],
-                                      time_bucket(time_col), out="_rank")
+    key = seeded_key(seed, *identity) if shuffle else F.coalesce(F.unix_micros(F.col(time_col)), F.lit(-2**63))
     n = df.count()
     n_val = math.floor(fraction * n)
-    return (ranked.withColumn(out, F.when(F.col("_rank") >= n - n_val, F.lit("val"))
-                              .otherwise(F.lit("train"))).drop("_rank"))
+    return assign_parts(df, key, identity, [("train", n - n_val), ("val", n_val)], out)
 
 
 def sample_n(df: DataFrame, n: int = 1000, seed: int = 0,
@@ -130,9 +174,11 @@ def shuffle_batches(df: DataFrame, epochs: int, batch_size: int = 32, seed: int
     """
     ids = [F.col(c) for c in identity]
     epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch")
-    tr = df.filter(F.col(split_col) == train).select("*", epoch)
+    tr = df.filter(F.col(split_col) == train)
+    rows = tr.count()
+    tr = tr.select("*", epoch)
     tr = tr.withColumn("_key", seeded_key(seed, F.col("epoch"), *identity))
-    tr = distributed_position(tr, [F.col("_key"), *ids], hash_bucket(F.col("_key")),
+    tr = distributed_position(tr, [F.col("_key"), *ids], hash_bucket(F.col("_key"), rows),
                               keys=["epoch"]).drop("_key")
     rest = df.filter(F.col(split_col) != train)
     rest = distributed_position(rest, [F.col(time_col), *ids], time_bucket(time_col),

@@ -111,6 +111,40 @@ def test_split_is_exact_disjoint_and_stable(spark):
     assert {(r["entry_id"], r["split"]) for r in a} == {(r["entry_id"], r["split"]) for r in b}
 
 
+def test_split_parts_are_exact_with_shared_keys(spark):
+    # Keys at both ends of the range, many of them shared by several rows.
+    keys = [-2**63, 2**63 - 1, -1, 0, 1, 5, 5 << 40]
+    rows = [(i, keys[i * i % 7]) for i in range(200)]
+    df = spark.createDataFrame(rows, "entry_id long, k long").repartition(3)
+    ordered = [i for i, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
+    for sizes in ((0, 0, 200), (1, 0, 199), (60, 61, 79), (200, 0, 0), (0, 200, 0), (50, 150, 0)):
+        got = ordering.assign_parts(df, F.col("k"), ["entry_id"], list(zip("abc", sizes)), "part").collect()
+        part = {r["entry_id"]: r["part"] for r in got}
+        assert len(got) == 200 and "".join(part[i] for i in ordered) == "".join(p * n for p, n in zip("abc", sizes))
+    empty = ordering.split_train_val_test(df.limit(0), ["entry_id"])
+    assert empty.columns == ["entry_id", "k", "split"] and empty.count() == 0
+
+
+def test_holdout_in_time_order(spark):
+    df = spark.sql("SELECT id AS entry_id, timestamp_seconds(1700000000 + id DIV 4) AS created_at FROM range(103)")
+    got = ordering.split_holdout(df, 0.2, shuffle=False).collect()
+    assert sorted(r["entry_id"] for r in got if r["part"] == "val") == list(range(83, 103))
+
+
+def test_running_totals_over_several_ranges(spark):
+    rows = [(g, float(v), v % 5) for g, n in (("a", 900), ("b", 3), ("c", 400)) for v in range(n)]
+    df = spark.createDataFrame(rows, "g string, v double, c long")
+    for descending in (True, False):
+        got = evaluation.running_totals(df, ["g"], "v", ["c"], descending, keep_bucket=True).collect()
+        total, rank = {}, {}
+        for r in sorted(got, key=lambda r: -r["v"] if descending else r["v"]):
+            g = r["g"]
+            total[g] = total.get(g, 0) + r["c"]
+            rank[g] = rank.get(g, -1) + 1
+            assert (r["cum_c"], r["rank"]) == (total[g], rank[g])
+        assert len(got) == len(rows)
+
+
 def test_distributed_position_is_a_permutation(spark):
     df = spark.range(5000).select(F.col("id").alias("entry_id"), ((F.col("id") * 7919) % 101).alias("t"))
     pos = ordering.distributed_position(df, [F.col("t"), F.col("entry_id")], F.floor(F.col("t") / 10),
