@@ -17,7 +17,7 @@ from skyglow.functions.parsing import clip_lower, local_wall_time, parse_instant
 from skyglow.operators import cleaning, evaluation, labelling, networks, ordering, profiling, scaling
 from skyglow.operators import quantization, timeseries, training, trees
 from skyglow.plans import features as feature_plan
-from skyglow.plans import nights, replay, study
+from skyglow.plans import nights, regions, replay, study, weather
 from skyglow.plans import scoring as scoring_plan
 from skyglow.schema import DEFAULT_FEATURES, LIGHT_COUNTS, MEASUREMENTS, NUMERIC_FEATURE_COLUMNS
 from skyglow.session import new_work_dir, stored, table_path
@@ -515,6 +515,19 @@ def replay_events(spark: SparkSession, base: str, model_id: str = CLASSIFIER, cu
     return replay.replay_events(rows, feed.read_table(spark, _t(base, "event_intervals")), net, cut)
 
 
+def regional_events(spark: SparkSession, base: str) -> DataFrame:
+    """Onboard alerts of neighbouring stations merged into region-wide events, so that one aurora gives one message."""
+    found = cleaning.clean_readings(readings(spark, base))
+    return regions.regional_events(found, feed.read_table(spark, _t(base, "stations")))
+
+
+def false_alarms_by_weather(spark: SparkSession, base: str, model_id: str = CLASSIFIER, cut: float = 0.5) -> DataFrame:
+    """In which weather a stored classifier and the onboard score raise false alarms or miss aurora."""
+    net = networks.load_network(_layers(spark, base), model_id)
+    stats = networks.model_scaler(_scalers(spark, base), model_id)
+    return weather.false_alarms_by_weather(feature_table(spark, base), net, stats, cut)
+
+
 def label_intervals(spark: SparkSession, base: str) -> DataFrame:
     """Readings covered by reviewed intervals, labelled by the green count."""
     iv = feed.read_table(spark, _t(base, "event_intervals"))
