@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyglow.functions.parsing import clip_lower
+from skyglow.operators.timeseries import MICROS_PER_MINUTE, trailing_means
 from skyglow.schema import FEED_SCHEMA
 from skyglow.session import ensure_utc, ship_package
 from skyglow.sources.feed import type_feed
 
-MICROS_PER_MINUTE = 60_000_000
 # Other measurements carried through the state for scoring downstream.
 CARRIED = ("filter_557nm", "no_filter", "ir", "sky_temperature_c")
 
@@ -55,29 +55,6 @@ def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: in
                     "day_night", "fetched_at", *CARRIED))
 
 
-def _finite(a: np.ndarray) -> np.ndarray:
-    return np.where(np.isfinite(a), a, np.nan)
-
-
-def trailing_means(us: np.ndarray, values: np.ndarray, window_us: int) -> np.ndarray:
-    """Mean of finite values over (t - w, t] for rows sorted by (time, id), in place order.
-
-    Each window is summed by itself: a difference of running totals would lose
-    digits after one very large value.
-    """
-    v = _finite(values)
-    ok = ~np.isnan(v)
-    ccnt = np.concatenate([[0], np.cumsum(ok)])
-    start = np.searchsorted(us, us - window_us, side="right")
-    end = np.arange(1, len(us) + 1)
-    n = ccnt[end] - ccnt[start]
-    if not len(us):
-        return np.zeros(0)
-    # reduceat sums between each two places; every other sum is a window.
-    total = np.add.reduceat(np.append(np.where(ok, v, 0.0), 0.0), np.stack([start, end], axis=1).ravel())[::2]
-    return np.where(n > 0, total / np.maximum(n, 1), np.nan)
-
-
 def rolling_state_step(window_minutes: float = 20, lateness_minutes: float = 10):
     """The per-station function for ``applyInPandasWithState``."""
     window_us = int(window_minutes * MICROS_PER_MINUTE)

@@ -118,7 +118,7 @@ def test_experiment_files_parse_exactly(spark):
 
 def test_shared_tables_follow_replaced_labels(spark, sf0001, tmp_path):
     for name in ("sensor_feed", "sensor_labels"):
-        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = jobs.feature_table(spark, str(tmp_path)).where("label = 1").count()
     labels = pq.read_table(tmp_path / "sensor_labels.parquet")
     turned = pc.subtract(1, labels["label"]).cast(labels.schema.field("label").type)

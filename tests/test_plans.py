@@ -21,6 +21,16 @@ def test_feature_table_plan(spark, sf0001):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_large_label_table_costs_no_shuffle_of_the_feed(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(features.build_features(spark, f"{sf0001}/sensor_feed.parquet", f"{sf0001}/sensor_labels.parquet").features)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 2 and "SortMergeJoin" not in plan
+
+
 def test_window_jobs_have_no_global_window(spark, sf0001):
     for job in (jobs.rolling_mean, jobs.time_deltas, jobs.gap_stats, jobs.label_intervals):
         assert "SinglePartition" not in _plan(job(spark, sf0001)), job.__name__
