@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from skyglow import jobs
 from skyglow.plans import features
 
@@ -31,6 +33,14 @@ def test_large_label_table_costs_no_shuffle_of_the_feed(spark, sf0001):
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 2 and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job", ["split_train_val_test"])
+def test_only_the_feature_table_is_stored(spark, sf0001, monkeypatch, job):
+    jobs.feature_table(spark, sf0001)
+    monkeypatch.setattr(jobs, "_cache", {k: v for k, v in jobs._cache.items() if "features" in k})
+    monkeypatch.setattr(jobs, "_stored", None)
+    assert getattr(jobs, job)(spark, sf0001).columns
+
+
 def test_window_jobs_have_no_global_window(spark, sf0001):
     for job in (jobs.rolling_mean, jobs.time_deltas, jobs.gap_stats, jobs.label_intervals):
         assert "SinglePartition" not in _plan(job(spark, sf0001)), job.__name__
