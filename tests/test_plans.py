@@ -33,6 +33,10 @@ def test_large_label_table_costs_no_shuffle_of_the_feed(spark, sf0001):
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 2 and "SortMergeJoin" not in plan
 
 
+def test_scaler_is_fitted_without_a_join(spark, sf0001):
+    assert "Join" not in _plan(jobs.fit_scaler(spark, sf0001))
+
+
 @pytest.mark.parametrize("job", ["split_train_val_test"])
 def test_only_the_feature_table_is_stored(spark, sf0001, monkeypatch, job):
     jobs.feature_table(spark, sf0001)
