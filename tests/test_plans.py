@@ -37,7 +37,7 @@ def test_scaler_is_fitted_without_a_join(spark, sf0001):
     assert "Join" not in _plan(jobs.fit_scaler(spark, sf0001))
 
 
-@pytest.mark.parametrize("job", ["split_train_val_test", "reconstruction_mse", "mahalanobis", "anomaly_roc", "residual_histograms"])
+@pytest.mark.parametrize("job", ["split_train_val_test", "reconstruction_mse", "mahalanobis", "anomaly_roc", "residual_histograms", "residuals"])
 def test_only_the_feature_table_is_stored(spark, sf0001, monkeypatch, job):
     jobs.feature_table(spark, sf0001)
     monkeypatch.setattr(jobs, "_cache", {k: v for k, v in jobs._cache.items() if "features" in k})
